@@ -110,23 +110,26 @@ def with_running(
     key: str | Sequence[str],
     order: Sequence[Column],
     part: Column,
-    value: str,
+    value: str | Column,
     aggs: Sequence[str] = ("max", "min", "sum"),
     suffix: str = "_so_far",
+    include_current: bool = True,
 ) -> DataFrame:
-    """Adds running ``max``/``min``/``sum``/``count`` of ``value`` up to and including each row.
+    """Adds running ``max``/``min``/``sum``/``count`` of ``value`` over the key's rows so far.
 
-    Computed per part with a frame ending at the current row, then combined with the
-    totals of all earlier parts of the key.
+    The frame ends at the current row, or just before it with ``include_current=False``.
+    ``max`` and ``min`` also work on structs, which gives "row holding the extreme so far".
+    Computed per part, then combined with the totals of all earlier parts of the key.
     """
     keys = _keys(key)
-    staged = df.withColumn(_PART, part)
-    inner = Window.partitionBy(*keys, _PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    staged = df.withColumn(_PART, part).withColumn("__value", F.col(value) if isinstance(value, str) else value)
+    end = 0 if include_current else -1
+    inner = Window.partitionBy(*keys, _PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     fns = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count}
     out = staged
     for a in aggs:
-        out = out.withColumn(f"__in_{a}", fns[a](value).over(inner))
-    totals = staged.groupBy(*keys, _PART).agg(*[fns[a](value).alias(f"__tot_{a}") for a in aggs])
+        out = out.withColumn(f"__in_{a}", fns[a]("__value").over(inner))
+    totals = staged.groupBy(*keys, _PART).agg(*[fns[a]("__value").alias(f"__tot_{a}") for a in aggs])
     before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     combine = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum}
     carry = totals
@@ -143,4 +146,4 @@ def with_running(
         else:
             merged = F.when(pre.isNull(), inside).when(inside.isNull(), pre).otherwise(inside + pre)
         out = out.withColumn(f"{a}{suffix}", merged)
-    return out.drop(_PART, *[f"__in_{a}" for a in aggs], *[f"__pre_{a}" for a in aggs])
+    return out.drop(_PART, "__value", *[f"__in_{a}" for a in aggs], *[f"__pre_{a}" for a in aggs])
