@@ -155,8 +155,8 @@ def hourly_funnel(views: pd.DataFrame, buys: pd.DataFrame) -> pd.DataFrame:
     user, hour = int(key["user_id"].iloc[0]), int(key["hour"].iloc[0])
     hits = 0
     if len(views) and len(buys):
-        first_view = views.groupby("item_id")["ts"].min()
-        seen = buys.join(first_view.rename("first_view"), on="item_id", how="inner")
+        first_view = views.groupby("item_id", as_index=False)["ts"].min().rename(columns={"ts": "first_view"})
+        seen = pd.merge(buys[["item_id", "ts"]], first_view, on="item_id", how="inner")
         hits = int((seen["first_view"] <= seen["ts"]).sum())
     return pd.DataFrame(
         {"user_id": [user], "hour": [hour], "views": [len(views)], "buys": [len(buys)], "viewed_then_bought": [hits]}
