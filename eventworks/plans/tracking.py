@@ -148,7 +148,7 @@ def nearest_pay_join(events: DataFrame) -> DataFrame:
 HOURLY_FUNNEL_SCHEMA = "user_id bigint, hour bigint, views bigint, buys bigint, viewed_then_bought bigint"
 
 
-def hourly_funnel(views: pd.DataFrame, buys: pd.DataFrame) -> pd.DataFrame:
+def hourly_funnel(views, buys):
     """User code for :func:`cogroup_apply`: per user and hour, the purchases of items the
     user had viewed at or before the purchase time in the same hour."""
     key = views if len(views) else buys
@@ -156,7 +156,8 @@ def hourly_funnel(views: pd.DataFrame, buys: pd.DataFrame) -> pd.DataFrame:
     hits = 0
     if len(views) and len(buys):
         first_view = views.groupby("item_id", as_index=False)["ts"].min().rename(columns={"ts": "first_view"})
-        seen = pd.merge(buys[["item_id", "ts"]], first_view, on="item_id", how="inner")
+        bought = buys.rename(columns={"buy_item": "item_id", "buy_ts": "ts"})[["item_id", "ts"]]
+        seen = pd.merge(bought, first_view, on="item_id", how="inner")
         hits = int((seen["first_view"] <= seen["ts"]).sum())
     return pd.DataFrame(
         {"user_id": [user], "hour": [hour], "views": [len(views)], "buys": [len(buys)], "viewed_then_bought": [hits]}
@@ -176,7 +177,10 @@ def cogroup_apply(left: DataFrame, right: DataFrame, keys: list[str], fn, schema
 def cogroup_funnel(events: DataFrame) -> DataFrame:
     hour = F.floor(F.col("ts") / 3600).cast("bigint").alias("hour")
     views = events.where(behavior() == "pv").select("user_id", hour, "item_id", "ts")
-    buys = events.where(behavior() == "buy").select("user_id", hour, "item_id", "ts")
+    # Distinct column names on each side keep the two inputs' attributes apart in the plan.
+    buys = events.where(behavior() == "buy").select(
+        "user_id", hour, F.col("item_id").alias("buy_item"), F.col("ts").alias("buy_ts")
+    )
     return cogroup_apply(views, buys, ["user_id", "hour"], hourly_funnel, HOURLY_FUNNEL_SCHEMA)
 
 
