@@ -22,6 +22,16 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def _join_carry(rows: DataFrame, carry: DataFrame, on: list[str]) -> DataFrame:
+    """Left join of the per-part carry table; NULL keys match each other."""
+    renamed = carry.select(*[F.col(c).alias(f"__c_{c}") for c in on], *[c for c in carry.columns if c not in on])
+    cond = None
+    for c in on:
+        eq = rows[c].eqNullSafe(renamed[f"__c_{c}"])
+        cond = eq if cond is None else cond & eq
+    return rows.join(renamed, cond, "left").drop(*[f"__c_{c}" for c in on])
+
+
 def with_position(
     df: DataFrame,
     key: str | Sequence[str],
@@ -41,7 +51,7 @@ def with_position(
     sizes = staged.groupBy(*keys, _PART).agg(F.count(F.lit(1)).alias("__size"))
     before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carry = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(before), F.lit(0))).drop("__size")
-    out = ranked.join(carry, on=[*keys, _PART], how="left")
+    out = _join_carry(ranked, carry, [*keys, _PART])
     return out.withColumn(name, (F.col("__offset") + F.col("__rn")).cast("bigint")).drop(_PART, "__rn", "__offset")
 
 
@@ -69,7 +79,7 @@ def with_next(
     )
     following = Window.partitionBy(*keys).orderBy(_PART)
     carry = first.withColumn("__carry", F.lead("__first").over(following)).drop("__first")
-    out = out.join(carry, on=[*keys, _PART], how="left")
+    out = _join_carry(out, carry, [*keys, _PART])
     for v in values:
         out = out.withColumn(
             prefix + v, F.when(F.col("__has_next"), F.col(prefix + v)).otherwise(F.col("__carry")[v])
@@ -97,7 +107,7 @@ def with_previous(
     )
     preceding = Window.partitionBy(*keys).orderBy(_PART)
     carry = last.withColumn("__carry", F.lag("__last").over(preceding)).drop("__last")
-    out = out.join(carry, on=[*keys, _PART], how="left")
+    out = _join_carry(out, carry, [*keys, _PART])
     for v in values:
         out = out.withColumn(
             prefix + v, F.when(F.col("__has_prev"), F.col(prefix + v)).otherwise(F.col("__carry")[v])
@@ -136,7 +146,7 @@ def with_running(
     for a in aggs:
         carry = carry.withColumn(f"__pre_{a}", combine[a](f"__tot_{a}").over(before))
     carry = carry.drop(*[f"__tot_{a}" for a in aggs])
-    out = out.join(carry, on=[*keys, _PART], how="left")
+    out = _join_carry(out, carry, [*keys, _PART])
     for a in aggs:
         inside, pre = F.col(f"__in_{a}"), F.col(f"__pre_{a}")
         if a == "max":
