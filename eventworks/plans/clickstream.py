@@ -324,6 +324,23 @@ def action_log_ingest(actions: DataFrame, out_dir: str) -> tuple[DataFrame, dict
     ), counts
 
 
+def search_words(actions: DataFrame) -> DataFrame:
+    """(event_time, word) of search rows: the keyword split at single spaces, empties dropped."""
+    rows = actions.where(F.col("search_keyword") != "null").select(
+        F.to_timestamp("action_time", "yyyy-MM-dd HH:mm:ss").alias("event_time"),
+        F.explode(F.split("search_keyword", " ", -1)).alias("word"),
+    )
+    return rows.where((F.col("word") != "") & F.col("event_time").isNotNull())
+
+
+def windowed_keyword_count(actions: DataFrame, size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:
+    """Search words per sliding event-time window (batch form of the streaming count)."""
+    counted = search_words(actions).groupBy(F.window("event_time", size, slide).alias("w"), "word").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+
+
 # ---------------------------------------------------------------------------- runners
 
 
@@ -376,6 +393,10 @@ def holdout_per_user_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_per_user(_actions(spark, data_dir), start=1, stop=10)
 
 
+def windowed_keyword_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windowed_keyword_count(_actions(spark, data_dir))
+
+
 def action_log_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, _ = action_log_ingest(_actions(spark, data_dir), work_dir(spark, "action_log"))
     return clean
@@ -491,6 +512,16 @@ FROM (
   FROM user_actions)
 """
 
+WINDOWED_KEYWORD_COUNT_SQL = """
+WITH w AS (
+  SELECT strptime(action_time, '%Y-%m-%d %H:%M:%S') AS t, unnest(string_split(search_keyword, ' ')) AS word
+  FROM user_actions WHERE search_keyword <> 'null' AND try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+s AS (SELECT epoch(t)::BIGINT AS e, word FROM w WHERE word <> ''),
+k AS (SELECT (e // 5) * 5 - j * 5 AS ws, word FROM s, range(2) r(j))
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end, word, count(*) AS count
+FROM k GROUP BY ws, word
+"""
+
 ACTION_LOG_INGEST_SQL = """
 WITH v AS (
   SELECT * FROM user_actions
