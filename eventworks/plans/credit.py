@@ -28,7 +28,6 @@ VISIT_FEE_ID = 39
 VISIT_FEE_LABEL = "VISIT_FEE"
 MONEY = "decimal(38,2)"
 
-IDENTITY = [F.col("pri_phone_md5").alias("cust_mobile"), F.col("id_code_md5").alias("cust_no")]
 KEYS = ["cust_mobile", "cust_no"]
 
 
@@ -42,7 +41,7 @@ def _fast_loans(loans: DataFrame) -> DataFrame:
 
 
 def _with_identity(loans: DataFrame, contacts: DataFrame) -> DataFrame:
-    ids = contacts.select("row_id", *IDENTITY)
+    ids = contacts.select("row_id", F.col("pri_phone_md5").alias("cust_mobile"), F.col("id_code_md5").alias("cust_no"))
     return loans.join(ids, loans["cust_id"] == ids["row_id"], "inner").drop("row_id")
 
 
