@@ -146,42 +146,62 @@ def nearest_pay_join(events: DataFrame) -> DataFrame:
 
 
 HOURLY_FUNNEL_SCHEMA = "user_id bigint, hour bigint, views bigint, buys bigint, viewed_then_bought bigint"
+FUNNEL_KEYS = ["user_id", "hour"]
 
 
 def hourly_funnel(views, buys):
-    """User code for :func:`cogroup_apply`: per user and hour, the purchases of items the
-    user had viewed at or before the purchase time in the same hour."""
-    key = views if len(views) else buys
-    user, hour = int(key["user_id"].iloc[0]), int(key["hour"].iloc[0])
-    hits = 0
-    if len(views) and len(buys):
-        first_view = views.groupby("item_id", as_index=False)["ts"].min().rename(columns={"ts": "first_view"})
-        bought = buys.rename(columns={"buy_item": "item_id", "buy_ts": "ts"})[["item_id", "ts"]]
-        seen = pd.merge(bought, first_view, on="item_id", how="inner")
-        hits = int((seen["first_view"] <= seen["ts"]).sum())
-    return pd.DataFrame(
-        {"user_id": [user], "hour": [hour], "views": [len(views)], "buys": [len(buys)], "viewed_then_bought": [hits]}
-    )
+    """User code for :func:`cogroup_apply`: per user and hour, the view and purchase counts
+    and the purchases of items the user had viewed at or before the purchase time in the
+    same hour.  Vectorised over all users of the group."""
+    empty = pd.DataFrame({c: pd.Series(dtype="int64") for c in FUNNEL_KEYS})
+    v = views[FUNNEL_KEYS + ["item_id", "ts"]] if len(views) else empty.assign(item_id=pd.Series(dtype="float64"), ts=pd.Series(dtype="int64"))
+    b = buys.rename(columns={"buy_item": "item_id", "buy_ts": "ts"})[FUNNEL_KEYS + ["item_id", "ts"]] if len(buys) else v.iloc[0:0]
+    counts = pd.merge(
+        v.groupby(FUNNEL_KEYS).size().rename("views").reset_index(),
+        b.groupby(FUNNEL_KEYS).size().rename("buys").reset_index(),
+        on=FUNNEL_KEYS, how="outer",
+    ).fillna(0)
+    first = v.dropna(subset=["item_id"]).groupby(FUNNEL_KEYS + ["item_id"], as_index=False)["ts"].min().rename(columns={"ts": "first_view"})
+    seen = pd.merge(b.dropna(subset=["item_id"]), first, on=FUNNEL_KEYS + ["item_id"], how="inner")
+    hits = seen[seen["first_view"] <= seen["ts"]].groupby(FUNNEL_KEYS).size().rename("viewed_then_bought").reset_index()
+    out = pd.merge(counts, hits, on=FUNNEL_KEYS, how="left").fillna(0)
+    return out[FUNNEL_KEYS + ["views", "buys", "viewed_then_bought"]].astype("int64")
 
 
 def cogroup_apply(left: DataFrame, right: DataFrame, keys: list[str], fn, schema: str) -> DataFrame:
     """User-defined join: ``fn(left_rows, right_rows)`` for every key present on either side.
 
     Rows travel to Python as Arrow batches, one pandas frame per key and side.  Choose keys
-    whose groups are bounded (for example user and hour), since each group is processed
-    in one call.
+    whose groups are bounded in size, and coarse enough that each call does real work:
+    every call has a fixed cost.
     """
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
 
 
-def cogroup_funnel(events: DataFrame) -> DataFrame:
+FUNNEL_ROWS_PER_GROUP = 200_000
+
+
+def cogroup_funnel(events: DataFrame, rows_per_group: int = FUNNEL_ROWS_PER_GROUP) -> DataFrame:
+    """Per user and hour: views, purchases and purchases of viewed items.
+
+    Rows are co-grouped by (user bucket, day).  The number of user buckets grows with the
+    data so that a group holds about ``rows_per_group`` rows: groups stay bounded at any
+    scale while the number of Python calls stays small.  A user's rows of one day are
+    always in one group.
+    """
     hour = F.floor(F.col("ts") / 3600).cast("bigint").alias("hour")
-    views = events.where(behavior() == "pv").select("user_id", hour, "item_id", "ts")
+    day = F.floor(F.col("ts") / 86400).cast("bigint")
+    kind = behavior()
+    relevant = events.where(kind.isin("pv", "buy"))
+    sizing = relevant.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(day).alias("days")).first()
+    buckets = max(1, -(-int(sizing["n"]) // (max(1, int(sizing["days"])) * rows_per_group)))
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket")
+    views = events.where(kind == "pv").select(bucket, day.alias("day"), "user_id", hour, "item_id", "ts")
     # Distinct column names on each side keep the two inputs' attributes apart in the plan.
-    buys = events.where(behavior() == "buy").select(
-        "user_id", hour, F.col("item_id").alias("buy_item"), F.col("ts").alias("buy_ts")
+    buys = events.where(kind == "buy").select(
+        bucket, day.alias("day"), "user_id", hour, F.col("item_id").alias("buy_item"), F.col("ts").alias("buy_ts")
     )
-    return cogroup_apply(views, buys, ["user_id", "hour"], hourly_funnel, HOURLY_FUNNEL_SCHEMA)
+    return cogroup_apply(views, buys, ["bucket", "day"], hourly_funnel, HOURLY_FUNNEL_SCHEMA)
 
 
 # ---------------------------------------------------------------------------- micro-batch aggregates
