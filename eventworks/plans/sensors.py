@@ -63,7 +63,7 @@ def side_output_alarm(readings: DataFrame, main_dir: str, threshold: float = 30.
 def match_events(readings: DataFrame, a: str = "sensor_1", threshold: float = 30.0, b: str = "sensor_6") -> DataFrame:
     """One-event pattern: (sensor a and temperature >= threshold) or sensor b."""
     cond = ((F.col("sensor_id") == a) & (F.col("temperature") >= threshold)) | (F.col("sensor_id") == b)
-    return readings.where(F.coalesce(cond, F.lit(False))).select("arrival_seq", "sensor_id", "ts", "temperature")
+    return readings.where(cond).select("arrival_seq", "sensor_id", "ts", "temperature")
 
 
 # ---------------------------------------------------------------------------- arrival-order state
