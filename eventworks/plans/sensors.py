@@ -344,6 +344,72 @@ def rising_alarm(readings: DataFrame, hold_seconds: int = 3600) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------- sequence patterns
+
+
+def match_sequence(
+    readings: DataFrame,
+    hot: float = 30.0,
+    cool: float = 20.0,
+    within_seconds: int = 3600,
+    part_width: int = DEFAULT_PART_WIDTH,
+) -> DataFrame:
+    """Event sequence patterns per sensor in arrival order (NULL temperatures ignored).
+
+    * ``rising3`` - strict contiguity: three consecutive readings, each above the one before.
+    * ``hot_run`` - one-or-more loop: a maximal run of consecutive readings above ``hot``.
+    * ``hot_then_cool`` - relaxed contiguity: a reading above ``hot`` followed, not
+      necessarily next, by the sensor's first later reading below ``cool`` within
+      ``within_seconds``.
+    * ``hot_timeout`` - the same start with no such reading in time (end columns NULL).
+
+    Rows: sensor_id, pattern, start_seq, end_seq, start_ts, end_ts, events.  Every step is
+    a per-part window with a carry (no sensor is processed by a single task).
+    """
+    valid = _valid(readings).select("arrival_seq", "sensor_id", "ts", "temperature")
+    order, part = [F.col("arrival_seq")], _seq_part(part_width)
+    p1 = with_previous(valid, "sensor_id", order, part, ["temperature", "arrival_seq", "ts"], prefix="p1_")
+    p2 = with_previous(p1, "sensor_id", order, part, ["p1_temperature", "p1_arrival_seq", "p1_ts"], prefix="p2_")
+    cols = ["sensor_id", "pattern", "start_seq", "end_seq", "start_ts", "end_ts", "events"]
+    rising = p2.where(
+        (F.col("temperature") > F.col("p1_temperature")) & (F.col("p1_temperature") > F.col("p2_p1_temperature"))
+    ).select(
+        "sensor_id", F.lit("rising3").alias("pattern"), F.col("p2_p1_arrival_seq").alias("start_seq"),
+        F.col("arrival_seq").alias("end_seq"), F.col("p2_p1_ts").alias("start_ts"), F.col("ts").alias("end_ts"),
+        F.lit(3).cast("bigint").alias("events"),
+    )
+    is_hot = F.col("temperature") > hot
+    starts = p1.withColumn(
+        "__start", (is_hot & F.coalesce(~(F.col("p1_temperature") > hot), F.lit(True))).cast("int")
+    )
+    runs = with_running(starts, "sensor_id", order, part, "__start", aggs=("sum",), suffix="_run").where(is_hot)
+    hot_runs = runs.groupBy("sensor_id", "sum_run").agg(
+        F.min("arrival_seq").alias("start_seq"), F.max("arrival_seq").alias("end_seq"),
+        F.min(F.struct("arrival_seq", "ts")).alias("__first"), F.max(F.struct("arrival_seq", "ts")).alias("__last"),
+        F.count(F.lit(1)).alias("events"),
+    ).select("sensor_id", F.lit("hot_run").alias("pattern"), "start_seq", "end_seq",
+             F.col("__first.ts").alias("start_ts"), F.col("__last.ts").alias("end_ts"), "events")
+    cool_value = F.when(F.col("temperature") < cool, F.struct(F.col("arrival_seq").alias("seq"), F.col("ts").alias("ts")))
+    later = with_running(
+        valid, "sensor_id", [F.col("arrival_seq").desc()], -part, cool_value, aggs=("min",), suffix="_cool", include_current=False
+    ).where(is_hot)
+    in_time = F.col("min_cool").isNotNull() & ((F.col("min_cool.ts") - F.col("ts")) <= within_seconds)
+    follow = later.select(
+        "sensor_id",
+        F.when(in_time, "hot_then_cool").otherwise("hot_timeout").alias("pattern"),
+        F.col("arrival_seq").alias("start_seq"),
+        F.when(in_time, F.col("min_cool.seq")).alias("end_seq"),
+        F.col("ts").alias("start_ts"),
+        F.when(in_time, F.col("min_cool.ts")).alias("end_ts"),
+        F.when(in_time, F.lit(2)).otherwise(F.lit(1)).cast("bigint").alias("events"),
+    )
+    return rising.select(*cols).unionByName(hot_runs.select(*cols)).unionByName(follow.select(*cols))
+
+
+def match_sequence_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return match_sequence(_readings(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------- sinks (record shaping)
 
 

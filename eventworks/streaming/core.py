@@ -63,5 +63,5 @@ def keyed_batches(fn: Callable[[DataFrame], DataFrame], root: str) -> Callable[[
 def read_latest(spark: SparkSession, root: str, key: list[str], value_cols: list[str]) -> DataFrame:
     """Newest value per key across batch partitions (the highest batch id wins)."""
     df = spark.read.parquet(root)
-    latest = df.groupBy(*key).agg(F.max(F.struct("batch", *value_cols)).alias("__v"))
+    latest = df.groupBy(*key).agg(F.max_by(F.struct(*value_cols), F.col("batch")).alias("__v"))
     return latest.select(*key, *[F.col(f"__v.{c}").alias(c) for c in value_cols])
