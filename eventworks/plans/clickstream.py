@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventworks.functions.text import as_bigint, parse_id_list
-from eventworks.operators.ordered import with_next, with_position
+from eventworks.operators.ordered import with_next, with_position, with_running
+from eventworks.operators.positions import range_part
 from eventworks.session import use_utc, work_dir
 from eventworks.tables import read_table
 
@@ -249,13 +250,16 @@ def holdout_per_user(
         split = F.when(candidate, "test").otherwise("train")
         return ranked.select("user_id", "session_id", "page_id", "action_time", "rnk", split.alias("split"))
     # Candidates are granted in (user_id, rank) order; the number of candidates of all
-    # earlier users comes from a per-user count table with a running sum.
-    per_user = ranked.where(candidate).groupBy("user_id").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("user_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_user.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    # earlier users is a running sum over a per-user count table, computed per range of
+    # user ids with a carry so that no single task sees every user.
+    per_user = ranked.where(candidate).groupBy("user_id").agg(F.count(F.lit(1)).alias("__n")).withColumn("__all", F.lit(0))
+    offsets = with_running(
+        per_user, "__all", [F.col("user_id")], range_part(per_user, F.col("user_id")), "__n",
+        aggs=("sum",), suffix="_before", include_current=False,
+    ).select("user_id", F.coalesce(F.col("sum_before"), F.lit(0)).alias("__before"))
     granted = ranked.join(offsets, "user_id", "left").withColumn(
         "split",
-        F.when(candidate & ((F.col("__before") + F.col("rnk") - F.lit(start) + 1) <= cap), "test").otherwise("train"),
+        F.when(candidate & ((F.coalesce(F.col("__before"), F.lit(0)) + F.col("rnk") - F.lit(start) + 1) <= cap), "test").otherwise("train"),
     )
     return granted.select("user_id", "session_id", "page_id", "action_time", "rnk", "split")
 

@@ -111,7 +111,7 @@ def nearest_pay_join(events: DataFrame) -> DataFrame:
     pays = events.where(kind == "buy").select("user_id", "ts", F.col("item_id").alias("pay_item"), F.lit(0).alias("__kind"))
     merged = logs.select("user_id", "ts", "log_item", F.lit(None).cast("bigint").alias("pay_item"), "__kind").unionByName(
         pays.select("user_id", "ts", F.lit(None).cast("bigint").alias("log_item"), "pay_item", "__kind")
-    ).withColumn("__row", F.monotonically_increasing_id())
+    )
     is_pay = F.col("__kind") == 0
     before_value = F.when(is_pay, F.struct(F.col("ts").alias("ts"), (-F.col("pay_item")).alias("neg_item"), F.col("pay_item").alias("item")))
     after_value = F.when(is_pay, F.struct((-F.col("ts")).alias("neg_ts"), (-F.col("pay_item")).alias("neg_item"), F.col("pay_item").alias("item"), F.col("ts").alias("ts")))

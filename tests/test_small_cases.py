@@ -113,3 +113,15 @@ def test_nearest_pay_prefers_earlier_on_equal_distance(spark):
     df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, behavior string, ts bigint")
     got = sorted(tuple(r) for r in tracking.nearest_pay_join(df).collect())
     assert got == [(1, 100, 10, 90, 20, "10, pay 20"), (1, 200, 11, 110, 21, "11, pay 21"), (2, 50, 12, None, None, "12")]
+
+
+def test_holdout_cap_grants_in_user_then_rank_order(spark):
+    rows = []
+    for user in (3, 1, 2):
+        for i in range(4):
+            rows.append({"user_id": user, "session_id": f"s{user}", "action_time": f"2024-03-01 00:00:0{i}"})
+    df = _actions(spark, rows)
+    got = clickstream.holdout_per_user(df, start=1, stop=3, cap=5)
+    tests = sorted((r["user_id"], r["rnk"]) for r in got.where("split = 'test'").collect())
+    assert tests == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2)]
+    assert got.count() == 12
