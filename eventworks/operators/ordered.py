@@ -22,14 +22,22 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+_KEY = "__key"
+
+
+def _with_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds one struct column holding the key columns.
+
+    Struct equality treats NULL members as equal, so NULL keys group together, and the
+    windows and the carry join use the same plain equi-key: the carry join then reuses
+    the windows' partitioning instead of shuffling the rows again.
+    """
+    return df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+
+
 def _join_carry(rows: DataFrame, carry: DataFrame, on: list[str]) -> DataFrame:
-    """Left join of the per-part carry table; NULL keys match each other."""
-    renamed = carry.select(*[F.col(c).alias(f"__c_{c}") for c in on], *[c for c in carry.columns if c not in on])
-    cond = None
-    for c in on:
-        eq = rows[c].eqNullSafe(renamed[f"__c_{c}"])
-        cond = eq if cond is None else cond & eq
-    return rows.join(renamed, cond, "left").drop(*[f"__c_{c}" for c in on])
+    """Left join of the per-part carry table on (key, part)."""
+    return rows.join(carry, on=on, how="left")
 
 
 def with_position(
@@ -44,15 +52,15 @@ def with_position(
     Equal to ``row_number()`` over ``partitionBy(key).orderBy(order)``; ``part`` must be
     non-decreasing along ``order`` within a key.
     """
-    keys = _keys(key)
-    staged = df.withColumn(_PART, part)
+    keys = [_KEY]
+    staged = _with_key(df, _keys(key)).withColumn(_PART, part)
     inner = Window.partitionBy(*keys, _PART).orderBy(*order)
     ranked = staged.withColumn("__rn", F.row_number().over(inner))
     sizes = staged.groupBy(*keys, _PART).agg(F.count(F.lit(1)).alias("__size"))
     before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carry = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(before), F.lit(0))).drop("__size")
     out = _join_carry(ranked, carry, [*keys, _PART])
-    return out.withColumn(name, (F.col("__offset") + F.col("__rn")).cast("bigint")).drop(_PART, "__rn", "__offset")
+    return out.withColumn(name, (F.col("__offset") + F.col("__rn")).cast("bigint")).drop(_PART, _KEY, "__rn", "__offset")
 
 
 def with_next(
@@ -68,8 +76,8 @@ def with_next(
     Equal to ``lead(v)`` over ``partitionBy(key).orderBy(order)``; the last row of a key
     gets NULLs.  ``part`` must be non-decreasing along ``order`` within a key.
     """
-    keys = _keys(key)
-    staged = df.withColumn(_PART, part)
+    keys = [_KEY]
+    staged = _with_key(df, _keys(key)).withColumn(_PART, part)
     inner = Window.partitionBy(*keys, _PART).orderBy(*order)
     out = staged.withColumn("__has_next", F.lead(F.lit(True), 1, False).over(inner))
     for v in values:
@@ -84,7 +92,7 @@ def with_next(
         out = out.withColumn(
             prefix + v, F.when(F.col("__has_next"), F.col(prefix + v)).otherwise(F.col("__carry")[v])
         )
-    return out.drop(_PART, "__has_next", "__carry")
+    return out.drop(_PART, _KEY, "__has_next", "__carry")
 
 
 def with_previous(
@@ -96,8 +104,8 @@ def with_previous(
     prefix: str = "prev_",
 ) -> DataFrame:
     """Adds ``prefix + v``: the value on the previous row of the key (``lag``)."""
-    keys = _keys(key)
-    staged = df.withColumn(_PART, part)
+    keys = [_KEY]
+    staged = _with_key(df, _keys(key)).withColumn(_PART, part)
     inner = Window.partitionBy(*keys, _PART).orderBy(*order)
     out = staged.withColumn("__has_prev", F.lag(F.lit(True), 1, False).over(inner))
     for v in values:
@@ -112,7 +120,7 @@ def with_previous(
         out = out.withColumn(
             prefix + v, F.when(F.col("__has_prev"), F.col(prefix + v)).otherwise(F.col("__carry")[v])
         )
-    return out.drop(_PART, "__has_prev", "__carry")
+    return out.drop(_PART, _KEY, "__has_prev", "__carry")
 
 
 def with_running(
@@ -131,8 +139,8 @@ def with_running(
     ``max`` and ``min`` also work on structs, which gives "row holding the extreme so far".
     Computed per part, then combined with the totals of all earlier parts of the key.
     """
-    keys = _keys(key)
-    staged = df.withColumn(_PART, part).withColumn("__value", F.col(value) if isinstance(value, str) else value)
+    keys = [_KEY]
+    staged = _with_key(df, _keys(key)).withColumn(_PART, part).withColumn("__value", F.col(value) if isinstance(value, str) else value)
     end = 0 if include_current else -1
     inner = Window.partitionBy(*keys, _PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     fns = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count}
@@ -156,4 +164,4 @@ def with_running(
         else:
             merged = F.when(pre.isNull(), inside).when(inside.isNull(), pre).otherwise(inside + pre)
         out = out.withColumn(f"{a}{suffix}", merged)
-    return out.drop(_PART, "__value", *[f"__in_{a}" for a in aggs], *[f"__pre_{a}" for a in aggs])
+    return out.drop(_PART, _KEY, "__value", *[f"__in_{a}" for a in aggs], *[f"__pre_{a}" for a in aggs])
