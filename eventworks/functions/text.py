@@ -56,3 +56,48 @@ def parse_id_list(c: Column | str, drop: int | None = None) -> Column:
     ids = F.transform(F.split(c, ",", -1), lambda e: as_bigint(F.trim(e)))
     keep = (lambda x: x.isNotNull()) if drop is None else (lambda x: x.isNotNull() & (x != F.lit(drop)))
     return F.when(c.isNull() | (c == "null"), F.lit(None).cast("array<bigint>")).otherwise(F.filter(ids, keep))
+
+
+def split_key_value(c: Column | str, sep: str = " ") -> tuple[Column, Column]:
+    """Key before the first ``sep`` and the rest; without ``sep`` the value is empty."""
+    import re
+
+    parts = F.split(_col(c), re.escape(sep), 2)
+    return parts[0], F.coalesce(F.try_element_at(parts, F.lit(2)), F.lit(""))
+
+
+def fixed_width(c: Column | str, layout: dict[str, tuple[int, int, str]]) -> list[Column]:
+    """Typed columns from zero-based [start, end) character ranges; integers may be signed."""
+    out = []
+    for name, (start, end, typ) in layout.items():
+        piece = F.substring(_col(c), start + 1, end - start)
+        value = F.when(is_integer_text(piece), piece.try_cast(typ)) if typ in ("int", "bigint") else piece
+        out.append(value.alias(name))
+    return out
+
+
+def strip_marker(c: Column | str, marker: str = ">>>") -> Column:
+    """Removes every occurrence of a literal marker."""
+    import re
+
+    return F.regexp_replace(_col(c), re.escape(marker), "")
+
+
+def stamp_message(c: Column | str, ts: Column | None = None, prefix: str | None = None, suffix: str | None = None) -> Column:
+    """``<epoch millis>-body`` when ``ts`` is given, else the body wrapped in fixed text."""
+    body = _col(c)
+    if ts is not None:
+        return F.concat_ws("-", F.unix_millis(ts).cast("string"), body)
+    return F.concat(F.lit(prefix or ""), body, F.lit(suffix or ""))
+
+
+def extract_year(c: Column | str, default: int = 1900) -> Column:
+    """Last four characters as a year; anything unreadable gives ``default``."""
+    text = _col(c)
+    tail = F.substring(text, -4, 4)
+    return F.when((F.length(text) >= 4) & tail.rlike("^[0-9]{4}$"), tail.cast("int")).otherwise(F.lit(default))
+
+
+def merge_counts(a: Column | str, b: Column | str) -> Column:
+    """Two word-count maps merged by adding counts per key."""
+    return F.map_zip_with(_col(a), _col(b), lambda k, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0)))

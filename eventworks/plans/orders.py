@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventworks.operators.histogram import equal_width_histogram
 from eventworks.operators.joins import lookup_join
 from eventworks.operators.ordered import with_position
 from eventworks.session import use_utc, work_dir
@@ -155,8 +156,6 @@ def mean_balance(customers: DataFrame) -> DataFrame:
 def customer_profile(customers: DataFrame, bins: int = 10) -> DataFrame:
     """Customer counts in total, by market segment and by nation, with the balance range
     and an equal-width balance histogram; one long table (level, key, users, lower, upper)."""
-    from eventworks.plans.clickstream import equal_width_histogram
-
     counts = customers.groupingSets(
         [[], ["c_mktsegment"], ["c_nationkey"]], "c_mktsegment", "c_nationkey"
     ).agg(F.count(F.lit(1)).alias("users"), F.grouping_id().alias("g"))
