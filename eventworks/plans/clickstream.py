@@ -46,10 +46,10 @@ def _minute_part() -> Column:
     return F.substring("action_time", 1, 16)
 
 
-def _action_order() -> list[Column]:
-    """Total order of a session's or user's actions: time, page, then every other column."""
-    rest = [c for c in ACTION_COLUMNS if c not in ("action_time", "page_id")]
-    return [F.col("action_time"), F.col("page_id"), *[F.col(c) for c in rest]]
+def _action_order(first: tuple[str, ...] = ("action_time", "page_id")) -> list[Column]:
+    """Total order of actions: the ``first`` columns, then every other column."""
+    rest = [c for c in ACTION_COLUMNS if c not in first]
+    return [*[F.col(c) for c in first], *[F.col(c) for c in rest]]
 
 
 # ---------------------------------------------------------------------------- categories
@@ -215,7 +215,9 @@ def holdout_per_user(
     actions: DataFrame, start: int = 1, stop: int = 10, cap: int | None = None
 ) -> DataFrame:
     """Marks each user's actions ranked ``start..stop`` by time as test rows, others as train."""
-    ranked = with_position(actions.select(*ACTION_COLUMNS), "user_id", _action_order(), _minute_part(), name="rnk")
+    # A user's actions are ranked by time, then session, page and the remaining columns.
+    order = _action_order(("action_time", "session_id", "page_id"))
+    ranked = with_position(actions.select(*ACTION_COLUMNS), "user_id", order, _minute_part(), name="rnk")
     candidate = F.col("rnk").between(start, stop)
     if cap is None:
         split = F.when(candidate, "test").otherwise("train")
@@ -481,7 +483,7 @@ HOLDOUT_PER_USER_SQL = """
 SELECT user_id, session_id, page_id, action_time, rnk,
        CASE WHEN rnk BETWEEN 1 AND 10 THEN 'test' ELSE 'train' END AS split
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY action_time, page_id, action_date, session_id,
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY action_time, session_id, page_id, action_date,
       search_keyword, click_category_id, click_product_id, order_category_ids, order_product_ids,
       pay_category_ids, pay_product_ids, city_id) AS rnk
   FROM user_actions)
