@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventworks.operators.histogram import equal_width_histogram
-from eventworks.operators.joins import lookup_join
+from eventworks.operators.joins import cogroup_lists, lookup_join
 from eventworks.operators.ordered import with_position
+from eventworks.operators.relational import latest_row_join, partition_profile
 from eventworks.session import use_utc, work_dir
 from eventworks.tables import read_table
 
@@ -312,3 +313,63 @@ UDAF_AVERAGE_SQL = """
 SELECT 'nation' AS level, c_nationkey, avg(c_acctbal) AS average FROM customer GROUP BY c_nationkey
 UNION ALL SELECT 'all', NULL, avg(c_acctbal) FROM customer
 """
+
+
+# ---------------------------------------------------------------------------- general operators on the order tables
+
+
+def line_bucket_profile(lines: DataFrame, buckets: int = 4) -> DataFrame:
+    """Rows and largest quantity per line-item bucket (order key mod ``buckets``), with the
+    sum of the per-bucket maxima."""
+    return partition_profile(lines, "l_quantity", F.pmod(F.col("l_orderkey"), F.lit(buckets)).cast("int"))
+
+
+def latest_order_lines(orders_df: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each customer's highest-key order joined to its line items."""
+    latest = latest_row_join(
+        orders_df.select("o_custkey", "o_orderkey").where(F.col("o_custkey").isNotNull()), "o_custkey", "o_orderkey",
+        lines.select("l_orderkey", "l_linenumber", "l_extendedprice"), "l_orderkey",
+    )
+    return latest.select("o_custkey", "o_orderkey", "l_linenumber", "l_extendedprice")
+
+
+def order_cogroup(orders_df: DataFrame, lines: DataFrame) -> DataFrame:
+    """For every order key in orders or line items: its customers and its line numbers, as
+    two sorted lists, empty when the key is absent on that side."""
+    a = orders_df.select(F.col("o_orderkey").alias("key"), F.col("o_custkey").alias("value")).where(F.col("key").isNotNull())
+    b = lines.select(F.col("l_orderkey").alias("key"), F.col("l_linenumber").cast("bigint").alias("value")).where(F.col("key").isNotNull())
+    return cogroup_lists([a, b], "key", "value").select(
+        F.col("key").alias("orderkey"), F.col("values_0").alias("customers"), F.col("values_1").alias("line_numbers")
+    )
+
+
+def line_bucket_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return line_bucket_profile(_t(spark, data_dir, "lineitem"))
+
+
+def latest_order_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_order_lines(_t(spark, data_dir, "orders"), _t(spark, data_dir, "lineitem"))
+
+
+def order_cogroup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_cogroup(_t(spark, data_dir, "orders"), _t(spark, data_dir, "lineitem"))
+
+
+LINE_BUCKET_PROFILE_SQL = """
+WITH p AS (SELECT CAST(l_orderkey % 4 AS INTEGER) AS bucket, count(*) AS rows, max(l_quantity) AS max FROM lineitem GROUP BY 1)
+SELECT bucket, rows, max, (SELECT sum(max) FROM p) AS max_sum FROM p
+"""
+
+LATEST_ORDER_LINES_SQL = """
+WITH l AS (SELECT o_custkey, max(o_orderkey) AS o_orderkey FROM orders WHERE o_custkey IS NOT NULL GROUP BY 1)
+SELECT l.o_custkey, l.o_orderkey, li.l_linenumber, li.l_extendedprice FROM l JOIN lineitem li ON li.l_orderkey = l.o_orderkey
+"""
+
+ORDER_COGROUP_SQL = """
+WITH a AS (SELECT o_orderkey AS k, list_sort(list(o_custkey) FILTER (WHERE o_custkey IS NOT NULL)) AS v FROM orders
+           WHERE o_orderkey IS NOT NULL GROUP BY 1),
+b AS (SELECT l_orderkey AS k, list_sort(list(CAST(l_linenumber AS BIGINT)) FILTER (WHERE l_linenumber IS NOT NULL)) AS v FROM lineitem
+      WHERE l_orderkey IS NOT NULL GROUP BY 1)
+SELECT coalesce(a.k, b.k) AS orderkey, coalesce(a.v, []::BIGINT[]) AS customers, coalesce(b.v, []::BIGINT[]) AS line_numbers
+FROM a FULL JOIN b ON a.k = b.k
+"""

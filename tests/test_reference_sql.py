@@ -85,6 +85,9 @@ CASES = [
     (orders.dedupe_rows_query, orders.DEDUPE_ROWS_SQL),
     (orders.sort_within_buckets_query, orders.SORT_WITHIN_BUCKETS_SQL),
     (orders.udaf_average_query, orders.UDAF_AVERAGE_SQL),
+    (orders.line_bucket_profile_query, orders.LINE_BUCKET_PROFILE_SQL),
+    (orders.latest_order_lines_query, orders.LATEST_ORDER_LINES_SQL),
+    (orders.order_cogroup_query, orders.ORDER_COGROUP_SQL),
     (credit.loan_status_features_query, credit.LOAN_STATUS_FEATURES_SQL),
     (credit.overdue_window_features_query, credit.OVERDUE_WINDOW_FEATURES_SQL),
     (credit.last_loan_by_contact_query, credit.LAST_LOAN_BY_CONTACT_SQL),
