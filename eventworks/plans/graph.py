@@ -93,6 +93,8 @@ def top_ranked_vertices(
         )
         new = _cut(new, step) if step % CHECKPOINT_EVERY == 0 else new.cache()
         moved = new.join(_small(ranks.withColumnRenamed("rank", "old"), fits), "vertex").agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        # The new ranks are materialised now, so the previous step's copy can go.
+        ranks.unpersist()
         ranks = new
         if moved is None or moved <= tol:
             break
@@ -112,6 +114,7 @@ def shortest_paths(edges: DataFrame, vertices: DataFrame, source: int, max_steps
     fits = vertices.count() <= BROADCAST_MAX_ROWS
     dist = vertices.select("vertex").withColumn("d", F.when(F.col("vertex") == source, F.lit(0)).cast("bigint"))
     frontier = dist.where(F.col("d").isNotNull())
+    previous = None
     step = 0
     while True:
         step += 1
@@ -126,8 +129,14 @@ def shortest_paths(edges: DataFrame, vertices: DataFrame, source: int, max_steps
         new_dist = joined.select("vertex", F.when(improved_flag, F.col("cand")).otherwise(F.col("d")).alias("d"), improved_flag.alias("__imp"))
         new_dist = _cut(new_dist, step) if step % CHECKPOINT_EVERY == 0 else new_dist.cache()
         frontier = new_dist.where("__imp").select("vertex", "d")
+        # Counting the improved vertices scans (and so materialises) the whole new table.
+        done = new_dist.where("__imp").count() == 0
+        # The new distances are materialised now, so the previous step's copy can go.
+        if previous is not None:
+            previous.unpersist()
+        previous = new_dist
         dist = new_dist.select("vertex", "d")
-        if frontier.limit(1).count() == 0 or (max_steps is not None and step >= max_steps):
+        if done or (max_steps is not None and step >= max_steps):
             break
     return dist.select("vertex", F.col("d").alias("distance"))
 
