@@ -6,6 +6,10 @@ key's order (for example the minute of a timestamp, or a sequence number divided
 fixed width).  Each part is processed by an ordinary window, and a small table with one
 row per (key, part) carries values across part boundaries.  The carry table has one row
 per part, so it stays small even for a key that holds a third of the data.
+
+Per-part summaries are partial aggregates over the input (map-side combined, so their
+shuffle carries one row per task and part), not over the windowed rows: only the window
+itself shuffles the full rows, once.
 """
 
 from __future__ import annotations
