@@ -308,39 +308,28 @@ def rising_alarm(readings: DataFrame, hold_seconds: int = 3600) -> DataFrame:
     order.  A timer started at s fires at s + hold when the next start lies after
     s + hold (or never comes) and the table holds some row at or after s + hold.  The
     reported temperature is the sensor's latest reading at the alarm time.
+
+    Every reading is tagged with the start of its timer segment (a running maximum of
+    start times), so the reading current at the alarm is a grouped maximum per segment:
+    no reading is ever paired with another.
     """
     valid = _valid(readings)
     order = [F.col("ts"), F.col("arrival_seq")]
     prev = with_previous(valid, "sensor_id", order, _day_part(), ["temperature"], prefix="prev_")
-    starts = (
-        prev.where(F.col("prev_temperature").isNull() | (F.col("temperature") < F.col("prev_temperature")))
-        .select("sensor_id", F.col("ts").alias("start_ts"))
-        .distinct()
+    is_start = F.col("prev_temperature").isNull() | (F.col("temperature") < F.col("prev_temperature"))
+    flagged = prev.withColumn("__start", F.when(is_start, F.col("ts")))
+    tagged = with_running(flagged, "sensor_id", order, _day_part(), "__start", aggs=("max",), suffix="_start")
+    reading = F.struct("ts", "arrival_seq", "temperature")
+    segments = tagged.groupBy("sensor_id", F.col("max_start").alias("start_ts")).agg(
+        F.max(F.when(F.col("ts") <= F.col("max_start") + F.lit(hold_seconds), reading)).alias("__current")
     )
-    nxt = with_next(starts, "sensor_id", [F.col("start_ts")], _day_part("start_ts"), ["start_ts"], prefix="next_")
+    nxt = with_next(segments, "sensor_id", [F.col("start_ts")], _day_part("start_ts"), ["start_ts"], prefix="next_")
     alarm_ts = F.col("start_ts") + F.lit(hold_seconds)
-    fired = (
+    # The table maximum is one row, broadcast to every task.
+    return (
         nxt.crossJoin(F.broadcast(_table_max_ts(readings)))
         .where((F.col("next_start_ts").isNull() | (F.col("next_start_ts") > alarm_ts)) & (F.col("__max_ts") >= alarm_ts))
-        .select("sensor_id", "start_ts", alarm_ts.alias("alarm_ts"))
-    )
-    # Latest reading at or before each alarm: alarms are merged into the readings in
-    # (ts, kind, arrival) order and take the running "latest reading" value.
-    merged = valid.select(
-        "sensor_id", "ts", F.lit(0).alias("__kind"), "arrival_seq",
-        F.struct("ts", "arrival_seq", "temperature").alias("__reading"), F.lit(None).cast("bigint").alias("start_ts"),
-    ).unionByName(
-        fired.select(
-            "sensor_id", F.col("alarm_ts").alias("ts"), F.lit(1).alias("__kind"), F.lit(None).cast("bigint").alias("arrival_seq"),
-            F.lit(None).cast("struct<ts:bigint,arrival_seq:bigint,temperature:double>").alias("__reading"), "start_ts",
-        )
-    )
-    latest = with_running(
-        merged, "sensor_id", [F.col("ts"), F.col("__kind"), F.col("arrival_seq")], _day_part(), "__reading",
-        aggs=("max",), suffix="_reading",
-    )
-    return latest.where(F.col("__kind") == 1).select(
-        "sensor_id", "start_ts", F.col("ts").alias("alarm_ts"), F.col("max_reading.temperature").alias("temperature")
+        .select("sensor_id", "start_ts", alarm_ts.alias("alarm_ts"), F.col("__current.temperature").alias("temperature"))
     )
 
 
