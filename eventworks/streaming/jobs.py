@@ -6,10 +6,11 @@ the same checkpoint, which must process nothing twice; the target is then read b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventworks.plans.changes import latest_changes, read_merged
+from eventworks.plans.payments import reconcile_payments
 from eventworks.plans.text import tokens
 from eventworks.plans.tracking import behavior
 from eventworks.session import use_utc, work_dir
@@ -100,6 +101,58 @@ def apply_changes_stream(spark: SparkSession, source: str, root: str) -> DataFra
     return read_merged(spark, f"{root}/target")
 
 
+def ad_clicks_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Ad clicks per (province, ad) kept as streaming state; late rows still count.
+
+    Each batch's changed counts land in the batch's partition; the newest count per key is
+    the result, equal to the batch job.  NULL provinces and ads are their own groups.
+    """
+    for _ in range(RESTARTS):
+        clicks = table_stream(spark, source).where(behavior() == "ad_click")
+        counts = clicks.groupBy("province", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+        # Group keys are wrapped in a struct so NULL keys survive as their own group.
+        keyed = counts.select(F.struct("province", "ad_id").alias("k"), "clicks")
+        writer = keyed.writeStream.outputMode("update").foreachBatch(keyed_batches(lambda b: b, f"{root}/counts"))
+        run_available(writer, f"{root}/checkpoint")
+    latest = read_latest(spark, f"{root}/counts", ["k"], ["clicks"])
+    return latest.select("k.province", "k.ad_id", "clicks")
+
+
+def page_views_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Page views per event-time hour kept as streaming state (late rows count), with the
+    running total over hours computed on the final table."""
+    for _ in range(RESTARTS):
+        views = table_stream(spark, source).where(behavior() == "pv")
+        hourly = views.groupBy(F.window(F.timestamp_seconds("ts"), "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("views"))
+        writer = hourly.writeStream.outputMode("update").foreachBatch(keyed_batches(lambda b: b, f"{root}/hours"))
+        run_available(writer, f"{root}/checkpoint")
+    latest = read_latest(spark, f"{root}/hours", ["w"], ["views"])
+    running = Window.orderBy("w.start").rowsBetween(Window.unboundedPreceding, 0)
+    return latest.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "views",
+                         F.sum("views").over(running).alias("total"))
+
+
+def _partials(spark: SparkSession, source: str, root: str, name: str) -> None:
+    """Appends each micro-batch of ``source`` unchanged as that batch's partition."""
+    writer = table_stream(spark, source).writeStream.foreachBatch(keyed_batches(lambda b: b, f"{root}/{name}"))
+    run_available(writer, f"{root}/checkpoint_{name}")
+
+
+def reconcile_payments_stream(spark: SparkSession, orders_source: str, receipts_source: str, root: str) -> DataFrame:
+    """Pay events and receipts landed batch by batch from two streams (restartable), then
+    reconciled over everything landed.
+
+    Reconciliation keeps no time bound, so its state is all transactions ever seen; the
+    landed batches are that state, and each batch is written exactly once.
+    """
+    for _ in range(RESTARTS):
+        _partials(spark, orders_source, root, "orders")
+        _partials(spark, receipts_source, root, "receipts")
+    orders_df = spark.read.parquet(f"{root}/orders").drop("batch")
+    receipts = spark.read.parquet(f"{root}/receipts").drop("batch")
+    return reconcile_payments(orders_df, receipts)
+
+
 def windowed_keyword_stream(stream: DataFrame, size: str = "10 seconds", slide: str = "5 seconds", delay: str = "5 seconds") -> DataFrame:
     """Search words per sliding event-time window, emitted once when the watermark passes
     the window end (append mode)."""

@@ -83,3 +83,23 @@ def test_partition_pruning_on_written_days(spark, sf_small, tmp_path):
     plan = _plan(clean.where(F.col("action_date") == "2024-03-05"))
     assert "PartitionFilters: [isnotnull(action_date" in plan
     assert os.path.isdir(str(tmp_path / "ingest" / "actions" / "action_date=2024-03-05"))
+
+
+def test_ad_clicks_and_page_views_streams_equal_batch(spark, sf_small, tmp_path):
+    src = f"{sf_small}/app_events.parquet"
+    events = spark.read.parquet(src)
+    got = sorted(map(tuple, jobs.ad_clicks_stream(spark, src, str(tmp_path / "ads")).collect()), key=str)
+    want = sorted(map(tuple, tracking.ad_clicks(events).collect()), key=str)
+    assert got == want
+    got = sorted(map(tuple, jobs.page_views_stream(spark, src, str(tmp_path / "pv")).collect()))
+    want = sorted(map(tuple, tracking.page_views(events).collect()))
+    assert got == want
+
+
+def test_reconcile_stream_equals_batch(spark, sf_small, tmp_path):
+    from eventworks.plans.payments import reconcile_payments
+
+    o, r = f"{sf_small}/order_log.parquet", f"{sf_small}/receipt_log.parquet"
+    got = sorted(map(tuple, jobs.reconcile_payments_stream(spark, o, r, str(tmp_path / "rec")).collect()), key=str)
+    want = sorted(map(tuple, reconcile_payments(spark.read.parquet(o), spark.read.parquet(r)).collect()), key=str)
+    assert got == want
