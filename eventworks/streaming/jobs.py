@@ -153,6 +153,21 @@ def reconcile_payments_stream(spark: SparkSession, orders_source: str, receipts_
     return reconcile_payments(orders_df, receipts)
 
 
+def per_batch(stream: DataFrame, fn, root: str, checkpoint: str) -> None:
+    """Runs ``fn`` on each micro-batch on its own (no state across batches) and writes each
+    batch's result as that batch's partition, so a retried batch replaces its own output."""
+    run_available(stream.writeStream.foreachBatch(keyed_batches(fn, root)), checkpoint)
+
+
+def batch_word_counts(batch: DataFrame) -> DataFrame:
+    """Per-batch aggregate: rows per normalised behaviour word, item-id sum and unknown words."""
+    known = ["pv", "cart", "fav", "buy", "ad_click", "download", "install", "update", "uninstall"]
+    return batch.select(behavior().alias("behavior"), "item_id").groupBy("behavior").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("item_id").alias("item_sum"),
+        F.count_if(~F.col("behavior").isin(known)).alias("errors"),
+    )
+
+
 def windowed_keyword_stream(stream: DataFrame, size: str = "10 seconds", slide: str = "5 seconds", delay: str = "5 seconds") -> DataFrame:
     """Search words per sliding event-time window, emitted once when the watermark passes
     the window end (append mode)."""

@@ -103,3 +103,16 @@ def test_reconcile_stream_equals_batch(spark, sf_small, tmp_path):
     got = sorted(map(tuple, jobs.reconcile_payments_stream(spark, o, r, str(tmp_path / "rec")).collect()), key=str)
     want = sorted(map(tuple, reconcile_payments(spark.read.parquet(o), spark.read.parquet(r)).collect()), key=str)
     assert got == want
+
+
+def test_per_batch_results_are_per_batch(spark, sf_small, tmp_path):
+    src = str(tmp_path / "events")
+    events = spark.read.parquet(f"{sf_small}/app_events.parquet")
+    events.repartition(3).write.parquet(src)
+    stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    jobs.per_batch(stream, jobs.batch_word_counts, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    out = spark.read.parquet(str(tmp_path / "out"))
+    assert out.select("batch").distinct().count() == 3
+    total = {r["behavior"]: r["rows"] for r in out.groupBy("behavior").agg(F.sum("rows").alias("rows")).collect()}
+    want = {r["behavior"]: r["rows"] for r in jobs.batch_word_counts(events).collect()}
+    assert total == want
