@@ -21,6 +21,9 @@ from eventworks.session import use_utc, work_dir
 from eventworks.tables import read_table
 
 DEFAULT_PART_WIDTH = 1 << 16
+# Orderings over the whole table carry one row per part through a single window, so
+# their parts are wider.
+GLOBAL_PART_WIDTH = 1 << 20
 DAY = 86400
 
 
@@ -151,7 +154,7 @@ def watermark_audit(
     readings: DataFrame,
     delay_seconds: int = 120,
     marker: Column | None = None,
-    part_width: int = DEFAULT_PART_WIDTH,
+    part_width: int = GLOBAL_PART_WIDTH,
 ) -> DataFrame:
     """Watermark each row met on arrival: max ts of all earlier arrivals minus delay.
 
@@ -188,7 +191,7 @@ def window_with_lateness(
     size_seconds: int = 3600,
     delay_seconds: int = 120,
     lateness_seconds: int = 1800,
-    part_width: int = DEFAULT_PART_WIDTH,
+    part_width: int = GLOBAL_PART_WIDTH,
 ) -> DataFrame:
     """Minimum admitted reading per sensor and window; rows past the allowed lateness are excluded."""
     admitted = _with_lateness(_valid(readings), size_seconds, delay_seconds, lateness_seconds, part_width).where(~F.col("late"))
@@ -206,7 +209,7 @@ def late_rows(
     size_seconds: int = 3600,
     delay_seconds: int = 120,
     lateness_seconds: int = 1800,
-    part_width: int = DEFAULT_PART_WIDTH,
+    part_width: int = GLOBAL_PART_WIDTH,
 ) -> DataFrame:
     """Side output: rows whose watermark already passed their window end plus lateness."""
     marked = _with_lateness(readings, size_seconds, delay_seconds, lateness_seconds, part_width)
