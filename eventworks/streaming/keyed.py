@@ -84,3 +84,37 @@ def keyed_process(spark: SparkSession, source: str, root: str, restarts: int = 2
 def keyed_process_query(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return keyed_process(spark, table_path(data_dir, "sensor_readings"), work_dir(spark, "keyed_process"))
+
+
+FIRE_SCHEMA = "sensor_id string, first_ts bigint, fire_ts bigint"
+FIRST_STATE_SCHEMA = "first_ts long"
+
+
+def make_first_event_timer_fn(after_seconds: int):
+    """Per sensor: remember the first event time and fire once, ``after_seconds`` later,
+    when the watermark (the largest event time seen) reaches it."""
+
+    def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sensor = key[0]
+        if state.hasTimedOut:
+            (first,) = state.get
+            state.remove()
+            yield pd.DataFrame({"sensor_id": [sensor], "first_ts": [first], "fire_ts": [first + after_seconds]})
+            return
+        first = min(int(pdf["ts"].min()) for pdf in batches)
+        if state.exists:
+            first = min(first, state.get[0])
+        state.update((first,))
+        # A timer fires once the watermark passes it, so it is set just below the firing second.
+        state.setTimeoutTimestamp(max((first + after_seconds) * 1000 - 1, state.getCurrentWatermarkMs() + 1))
+        return iter(())
+
+    return process
+
+
+def first_event_timer_stream(stream: DataFrame, after_seconds: int = 4) -> DataFrame:
+    """Streaming form of the first-event timer (event-time timeout per sensor)."""
+    timed = stream.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", "0 seconds")
+    return timed.groupBy("sensor_id").applyInPandasWithState(
+        make_first_event_timer_fn(after_seconds), FIRE_SCHEMA, FIRST_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )

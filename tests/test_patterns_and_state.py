@@ -51,3 +51,30 @@ def test_keyed_state_matches_batch(spark, sf_small, tmp_path):
         assert list(g["recent"]) == temps[-3:]
         assert g["bands"]["hot"] == sum(t > 30.0 for t in temps)
         assert g["bands"]["cold"] == sum(t < 10.0 for t in temps)
+
+
+def test_first_event_timer_stream_equals_batch(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from eventworks.streaming.core import run_available
+
+    rows = [(1, "a", 100, 1.0), (2, "b", 103, None), (3, "a", 104, 2.0), (4, "c", 101, 3.0)]
+    df = spark.createDataFrame(rows, "arrival_seq bigint, sensor_id string, ts bigint, temperature double")
+    src = str(tmp_path / "src")
+    df.where("arrival_seq <= 2").write.parquet(src)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = spark.readStream.schema(df.schema).parquet(src)
+        run_available(keyed.first_event_timer_stream(stream, 4).writeStream.format("parquet").option("path", out)
+                      .outputMode("append"), ckpt)
+
+    run()
+    df.where("arrival_seq > 2").write.mode("append").parquet(src)
+    run()
+    run()
+    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    want = {tuple(r) for r in sensors.first_event_timer(df, 4).collect()}
+    assert want == {("a", 100, 104)}
+    assert got == want
+    assert spark.read.parquet(out).where(F.col("sensor_id") == "b").count() == 0
