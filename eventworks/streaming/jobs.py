@@ -132,6 +132,28 @@ def page_views_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
                          F.sum("views").over(running).alias("total"))
 
 
+def unique_visitors_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Exact visitors and views per event-time hour from a restartable stream.
+
+    Each micro-batch lands its distinct (hour, user) pairs and view counts per hour; the
+    result combines all landed batches, so late page views still count.
+    """
+
+    def per_batch(batch: DataFrame) -> DataFrame:
+        views = batch.where(behavior() == "pv").select(F.floor(F.col("ts") / 3600).alias("hour"), "user_id")
+        return views.groupBy("hour", "user_id").agg(F.count(F.lit(1)).alias("views"))
+
+    for _ in range(RESTARTS):
+        writer = table_stream(spark, source).writeStream.foreachBatch(keyed_batches(per_batch, f"{root}/pairs"))
+        run_available(writer, f"{root}/checkpoint")
+    pairs = spark.read.parquet(f"{root}/pairs")
+    hourly = pairs.groupBy("hour").agg(F.count_distinct("user_id").alias("visitors"), F.sum("views").alias("views"))
+    return hourly.select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"),
+        F.timestamp_seconds(F.col("hour") * 3600 + 3600).alias("window_end"), "visitors", "views",
+    )
+
+
 def _partials(spark: SparkSession, source: str, root: str, name: str) -> None:
     """Appends each micro-batch of ``source`` unchanged as that batch's partition."""
     writer = table_stream(spark, source).writeStream.foreachBatch(keyed_batches(lambda b: b, f"{root}/{name}"))

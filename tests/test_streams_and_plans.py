@@ -116,3 +116,10 @@ def test_per_batch_results_are_per_batch(spark, sf_small, tmp_path):
     total = {r["behavior"]: r["rows"] for r in out.groupBy("behavior").agg(F.sum("rows").alias("rows")).collect()}
     want = {r["behavior"]: r["rows"] for r in jobs.batch_word_counts(events).collect()}
     assert total == want
+
+
+def test_unique_visitors_stream_equals_batch(spark, sf_small, tmp_path):
+    src = f"{sf_small}/app_events.parquet"
+    got = sorted(map(tuple, jobs.unique_visitors_stream(spark, src, str(tmp_path / "uv")).collect()))
+    want = sorted(map(tuple, tracking.unique_visitors(spark.read.parquet(src)).collect()))
+    assert got == want
