@@ -62,3 +62,11 @@ def test_sources(spark, tmp_path):
     finally:
         spark.sql("DROP TABLE IF EXISTS scan_probe_t")
         spark.sql("DROP TABLE IF EXISTS scan_probe_stream")
+
+
+def test_command_line_runs_a_job(spark, sf_small, tmp_path):
+    from eventworks.__main__ import main
+
+    out = str(tmp_path / "hot")
+    main(["plans.clickstream.hot_categories", sf_small, "--out", out], spark=spark)
+    assert spark.read.parquet(out).count() == 10
