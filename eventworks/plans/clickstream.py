@@ -21,6 +21,7 @@ from eventworks.functions.text import parse_id_list
 from eventworks.operators.histogram import equal_width_histogram
 from eventworks.operators.ordered import with_next, with_position, with_running
 from eventworks.operators.positions import range_part
+from eventworks.operators.relational import hash_sample
 from eventworks.session import use_utc, work_dir
 from eventworks.tables import read_table
 
@@ -206,8 +207,16 @@ def session_length_histogram(actions: DataFrame, bins: int = 20) -> DataFrame:
 # ---------------------------------------------------------------------------- sampling and folds
 
 
-def sample_rows(actions: DataFrame, fraction: float = 0.01, seed: int = 7, with_replacement: bool = False) -> DataFrame:
-    """Bernoulli (or Poisson, with replacement) sample; the same seed and input give the same rows."""
+def sample_rows(
+    actions: DataFrame, fraction: float = 0.01, seed: int = 7, with_replacement: bool = False, key: str | None = None
+) -> DataFrame:
+    """Bernoulli (or Poisson, with replacement) sample; the same seed and input give the same rows.
+
+    With ``key``, rows are kept by a hash of that column instead, so the same keys are
+    kept whatever the partitioning (a repeatable sample of whole users or sessions).
+    """
+    if key is not None:
+        return hash_sample(actions, key, fraction, seed)
     return actions.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
 
 

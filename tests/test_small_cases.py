@@ -125,3 +125,12 @@ def test_holdout_cap_grants_in_user_then_rank_order(spark):
     tests = sorted((r["user_id"], r["rnk"]) for r in got.where("split = 'test'").collect())
     assert tests == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2)]
     assert got.count() == 12
+
+
+def test_keyed_sample_keeps_whole_sessions(spark, sf_small):
+    df = spark.read.parquet(f"{sf_small}/user_actions.parquet")
+    a = clickstream.sample_rows(df, 0.2, seed=3, key="session_id")
+    b = clickstream.sample_rows(df.repartition(7), 0.2, seed=3, key="session_id")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    kept = {r[0] for r in a.select("session_id").distinct().collect()}
+    assert a.count() == df.where(F.col("session_id").isin(list(kept))).count()
