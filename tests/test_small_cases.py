@@ -134,3 +134,16 @@ def test_keyed_sample_keeps_whole_sessions(spark, sf_small):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     kept = {r[0] for r in a.select("session_id").distinct().collect()}
     assert a.count() == df.where(F.col("session_id").isin(list(kept))).count()
+
+
+def test_log_counts_are_observed_in_the_same_pass(spark, sf_small, tmp_path):
+    from eventworks.plans import weblogs
+
+    lines = spark.read.parquet(f"{sf_small}/log_lines.parquet")
+    web = lines.where(F.col("file_path").startswith("/landing/web/")).count()
+    kept, seen = weblogs.filter_short_logs(lines)
+    n = kept.count()
+    assert seen.get["kept"] == n and seen.get["kept"] + seen.get["dropped"] == web
+    parsed, counts = weblogs.clean_access_log(lines, str(tmp_path / "clean"))
+    valid = spark.read.parquet(str(tmp_path / "clean" / "cleaned")).count()
+    assert counts.get["valid"] == valid and counts.get["valid"] + counts.get["invalid"] == web
