@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ def hash_share(share: float | Column, *columns: Column) -> Column:
 
 def byte_slices(texts: pa.Array, most: int) -> Iterator[pa.Array]:
     """Cut a text column into runs of about ``most`` bytes; a longer text is a run of its own."""
-    sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), dtype=np.int64)
+    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
     ends, start = np.cumsum(sizes), 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
