@@ -9,8 +9,8 @@ nothing is shuffled and a long or repeated document burdens no other task.
 
 from __future__ import annotations
 
+import functools
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,37 +20,95 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventworks.llm.common import byte_slices
+from eventworks.llm.words import split_words
 from eventworks.tables import read_table
 
 SEQUENCE = 4096
 END = 2
 VOCABULARY = "word_bpe_49k.json"
-#: What the tokenizer takes as white space: Unicode's White_Space characters.
-BLANKS = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-WORD = re.compile(f"[^{BLANKS}]+")
-REMEMBERED = 400_000
+#: Words whose ids a worker keeps, at about 30 bytes each.
+REMEMBERED = 4_000_000
+#: A sign with an id of its own, set between words that are encoded together.
+BETWEEN = "|"
 
 
-class WordEncoder(dict):
-    """Token ids of words, as little-endian bytes, remembered for the words seen so far.
+class WordEncoder:
+    """Token ids of texts, put together from the ids of their words.
 
-    The tokenizer drops white space and never joins across it, so a text's ids are those of
-    its words in order.  ``REMEMBERED`` bounds the memory; beyond it, the words start anew.
+    The tokenizer drops white space, never joins across it and ignores case, so a text's
+    ids are those of its words in order.  Each distinct word is encoded once; a sorted
+    table of word hashes finds its ids again.  Beyond ``REMEMBERED`` words the table starts
+    anew, which bounds the memory and changes no result.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [WORD.findall(t) for t in texts]
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = list(set().union(*words).difference(self))
-        if new:
-            for word, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                self[word] = np.array(e.ids, dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.__getitem__, w)), dtype="<u4") for w in words]
+        (self.between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.first = np.zeros(0, dtype=np.int64)
+        self.size = np.zeros(0, dtype=np.int64)
+        self.ids = np.zeros(1 << 16, dtype="<u4")
+        self.used = 0
+
+    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """Words without the separating sign go through the tokenizer as one text."""
+        out: list[np.ndarray] = [np.zeros(0, dtype="<u4")] * len(words)
+        plain = [i for i, w in enumerate(words) if BETWEEN not in w]
+        for at in range(0, len(plain), 2000):
+            part = plain[at : at + 2000]
+            joined = self.tokenizer.encode(f" {BETWEEN} ".join(words[i] for i in part), add_special_tokens=False)
+            ids = np.array(joined.ids, dtype="<u4")
+            cuts = np.flatnonzero(ids == self.between)
+            for i, own in zip(part, np.split(ids, cuts), strict=True):
+                out[i] = own[1:] if i != part[0] else own
+        rest = [i for i, w in enumerate(words) if BETWEEN in w]
+        for i, e in zip(rest, self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False), strict=True):
+            out[i] = np.array(e.ids, dtype="<u4")
+        return out
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        encoded = self._encode_words(words)
+        size = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
+        need = self.used + int(size.sum())
+        if need > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], np.zeros(2 * need - self.used, dtype="<u4")])
+        self.ids[self.used : need] = np.concatenate(encoded)
+        known = np.concatenate([self.known, hashes])
+        order = np.argsort(known, kind="stable")
+        self.known = known[order]
+        self.first = np.concatenate([self.first, self.used + np.cumsum(size) - size])[order]
+        self.size = np.concatenate([self.size, size])[order]
+        self.used = need
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each text has."""
+        words = split_words(texts)
+        if not words.hashes.size:
+            return np.zeros(0, dtype="<u4"), np.zeros(len(texts), dtype=np.int64)
+        distinct, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        new = self._at(distinct)[1] if self.known.size else np.ones(len(distinct), dtype=bool)
+        if new.any():
+            self._learn(distinct[new], [words.word(i) for i in example[new]])
+        at = self._at(distinct)[0][which]
+        size = self.size[at]
+        before = np.cumsum(size) - size
+        ids = self.ids[np.repeat(self.first[at] - before, size) + np.arange(int(size.sum()))]
+        return ids, np.bincount(words.text, weights=size, minlength=len(texts)).astype(np.int64)
+
+    def _at(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        return at, self.known[at] != hashes
+
+
+@functools.cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(tokenizer_file)
 
 
 def piece_lengths(tokens: int, sequence: int = SEQUENCE) -> list[int]:
@@ -73,22 +131,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENC
         raise ValueError("the sequence length must be a power of two")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder, end = word_encoder(tokenizer_file), np.array([end_id], dtype="<u4")
         for batch in batches:
             done = 0
-            for texts in byte_slices(batch["text"], 1 << 21):
-                rows: dict[str, list] = {k: [] for k in ("row", "ids", "start", "length", "doc_tokens")}
-                for i, ids in enumerate(encoder.encode([t or "" for t in texts.to_pylist()])):
-                    whole, start = np.append(ids, np.array([end_id], dtype="<u4")).tobytes(), 0
+            for texts in byte_slices(batch["text"], 1 << 20):
+                ids, sizes = encoder.encode(texts)
+                rows: list[tuple] = []
+                for i, own in enumerate(np.split(ids, np.cumsum(sizes)[:-1])):
+                    whole, start = np.append(own, end).tobytes(), 0
                     for length in piece_lengths(len(whole) // 4, sequence):
-                        for name, value in zip(rows, (done + i, whole[4 * start : 4 * (start + length)], start, length, len(whole) // 4), strict=True):
-                            rows[name].append(value)
+                        rows.append((done + i, whole[4 * start : 4 * (start + length)], start, length, len(whole) // 4))
                         start += length
                 done += len(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(rows["row"], pa.int64())), pa.array(rows["ids"], pa.binary()), *(pa.array(rows[k], pa.int64()) for k in ("start", "length", "doc_tokens"))],
-                    ["doc_id", "ids", "start", "length", "doc_tokens"],
-                )
+                row, *columns = zip(*rows, strict=True)
+                arrays = [pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64(), pa.int64()), strict=True)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row)), *arrays], ["doc_id", "ids", "start", "length", "doc_tokens"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     pieces = docs.select("doc_id", "text").mapInArrow(pack, f"doc_id {id_type}, ids binary, start long, length long, doc_tokens long")
