@@ -134,21 +134,30 @@ def _with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     return docs.withColumn("toxicity_features", array_to_vector(describe("text")))
 
 
-def train_toxicity_model(labelled: DataFrame, per_label: int = 6000, rounds: int = 20, seed: int = 5) -> ToxicityModel:
-    """Learn from the columns ``text`` and ``label`` (1 toxic, 0 not; other rows are left out).
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int = 6000) -> DataFrame:
+    """``text``, ``label`` and ``weight`` of at most about ``per_label`` documents of each label.
 
-    At most about ``per_label`` texts of each label are used: two fifths for the lexicon,
-    two fifths for the trees, the rest for calibration, where weights restore the labels'
-    true shares.  With fewer than two labels the model only knows the base rate.
+    ``labels`` has ``doc_id`` and ``label`` (1 toxic, 0 not; other rows are left out).  They
+    are picked by a hash of the id, and ``weight`` restores the labels' true shares.  The
+    picked labels are few by that bound, so they are broadcast and no text is shuffled.
     """
-    labelled = labelled.select("text", F.col("label").cast("int").alias("label")).where("text is not null and label in (0, 1)")
-    totals = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    labels = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
+    totals = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    share = F.when(F.col("label") == 1, min(1.0, per_label / totals.get(1, 1))).otherwise(min(1.0, per_label / totals.get(0, 1)))
+    picked = labels.where(hash_share(share, F.col("doc_id"))).withColumn("weight", 1 / share)
+    return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id").select("text", "label", "weight")
+
+
+def train_toxicity_model(labelled: DataFrame, rounds: int = 20, seed: int = 5) -> ToxicityModel:
+    """Learn from a bounded sample with the columns of ``labelled_texts``.
+
+    Two fifths of the texts serve the lexicon, two fifths the trees, the rest calibration.
+    With fewer than two labels the model only knows the base rate.
+    """
+    sample = saved(labelled.withColumn("part", F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(5))), "toxicity-sample")
+    totals = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
     if len(totals) < 2:
         return ToxicityModel({}, None, None, float(totals.get(1, 0) > 0))
-    share = F.when(F.col("label") == 1, min(1.0, per_label / totals[1])).otherwise(min(1.0, per_label / totals[0]))
-    sample = saved(
-        labelled.where(hash_share(share, F.col("text"))).withColumns({"weight": 1 / share, "part": F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(5))}), "toxicity-sample"
-    )
     lexicon = learn_lexicon(sample.where("part < 2"))
     rest = saved(_with_features(sample.where("part >= 2"), lexicon).drop("text"), "toxicity-features")
     fit, check = rest.where("part < 4"), rest.where("part = 4")
@@ -180,16 +189,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("toxicity", F.least(F.greatest("toxicity", F.lit(0.0)), F.lit(1.0))).drop("toxicity_features", "toxicity_raw")
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with a toxicity label that models may learn from."""
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").alias("label")).where("label is not null")
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
-
-
 def score_toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the documents is never learned from."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    model = train_toxicity_model(labelled_texts(docs, read_table(spark, data_dir, "labels")))
+    labels = read_table(spark, data_dir, "labels").withColumnRenamed("toxic", "label")
+    model = train_toxicity_model(labelled_texts(docs, labels.where(~held_out(F.col("doc_id")))))
     scored = score_toxicity(docs, model)
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted")
