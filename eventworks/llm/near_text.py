@@ -36,7 +36,7 @@ WORDS = 5
 SLACK = 0.12
 BLOCK = 512
 BLOCK_BYTES = 4 << 20
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEPS = np.arange(1, SLOTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +73,7 @@ def super_minhash(hashes: np.ndarray, sizes: np.ndarray, slots: int = SLOTS) ->
     seeds = mix(hashes)
     a, b = (seeds >> np.uint64(8) | np.uint64(1)).astype(np.int64) & (slots - 1), seeds.astype(np.int64) & (slots - 1)
     for j in range(slots):
-        random = (mix(seeds + _STEP * np.uint64(j + 1)) >> np.uint64(40)).astype(np.uint32)
+        random = (mix(seeds + _STEPS[j]) >> np.uint64(40)).astype(np.uint32)
         np.minimum.at(ranks, owner * slots + (a * j + b & slots - 1), random | np.uint32(j << 24))
         if j < 8 or j % 8 == 0:
             open_sets = ranks.reshape(-1, slots).max(axis=1) >= (j + 1) << 24
