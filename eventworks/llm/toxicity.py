@@ -91,9 +91,9 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
             counts[label].update({t for w in set(_WORD.findall(text.lower())) for t in terms(w)})
-        toxic, clean = counts
+        clean, toxic = counts
         found = list(clean | toxic)
-        yield pa.RecordBatch.from_pydict({"term": found, "clean": [toxic[t] for t in found], "toxic": [clean[t] for t in found]})
+        yield pa.RecordBatch.from_pydict({"term": found, "clean": [clean[t] for t in found], "toxic": [toxic[t] for t in found]})
 
 
 def learn_lexicon(sample: DataFrame, size: int = 2000) -> dict[str, float]:
