@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventworks.llm.common import byte_slices, hash_share, held_out
+from eventworks.llm.common import byte_slices, hash_share, held_out, use_small_batches
 from eventworks.tables import read_table
 
 BUCKETS = 1 << 16
@@ -75,6 +75,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 3000, smoothin
     text; that bounds the cost, not what can be predicted.  Without any labelled row the
     model knows no language and every prediction is ``und``.
     """
+    use_small_batches(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(totals)
@@ -109,8 +110,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null, empty or without any letter gets ``und`` and 0.  Equal texts get
     equal answers; columns of these two names that ``docs`` already had are replaced.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    per_slice = max(1 << 14, (1 << 22) // max(4, len(model.languages)))
+    per_slice = max(1 << 14, (1 << 20) // max(4, len(model.languages)))
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventworks.llm.common import Forest, byte_slices, in_blocks, saved, whole_groups
+from eventworks.llm.common import Forest, byte_slices, in_blocks, saved, use_small_batches, whole_groups
 from eventworks.llm.components import components
 from eventworks.llm.words import mix, split_words
 from eventworks.tables import read_table
@@ -89,7 +89,7 @@ def _sign(words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in byte_slices(batch["text"], 1 << 20):
+            for texts in byte_slices(batch["text"], 1 << 19):
                 hashes, sizes = shingle_sets(texts, words)
                 ranks = super_minhash(hashes, sizes)
                 ends = np.cumsum(sizes)
@@ -179,6 +179,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, words: int = WORD
     with nothing.  Rows with a null ``doc_id`` are kept, without a component.  A ``doc_id``
     on several rows is placed by each row's own text.  Only ``doc_id`` and ``text`` are read.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, n_shingles long, set_print binary, bands array<long>, signature binary"
     signed = saved(texts.mapInArrow(_sign(words), schema), "signatures")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventworks.llm.common import Forest, in_blocks, saved, whole_groups
+from eventworks.llm.common import Forest, in_blocks, saved, use_small_batches, whole_groups
 from eventworks.llm.components import components
 from eventworks.tables import read_table
 
@@ -169,6 +169,7 @@ def near_vectors(rows: DataFrame, similarity: float = SIMILARITY, item: str = "v
     Equal vectors are compared once.  Rows that share an id are one vertex and share its
     links.  No link below ``similarity`` is made; few pairs close to it can be missed.
     """
+    use_small_batches(rows.sparkSession)
     use = F.when(is_direction(F.col(vector)), F.col(vector))
     rows = rows.select(F.col(item).cast("long").alias("id"), F.col(label).alias("label"), use.cast("array<double>").alias("vector"))
     usable = rows.where("id is not null and label is not null and vector is not null")

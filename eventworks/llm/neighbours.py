@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventworks.llm.common import saved, whole_groups
+from eventworks.llm.common import saved, use_small_batches, whole_groups
 from eventworks.llm.near_vectors import is_direction
 from eventworks.tables import read_table
 
@@ -205,6 +205,7 @@ def nearest_neighbours(rows: DataFrame, queries: Column, k: int = 20, item: str
     the smallest ids of each stand for all.  With ``k`` rows or fewer, all others are returned.
     Ids are taken to be unique; of rows that share an id and a vector one is used.
     """
+    use_small_batches(rows.sparkSession)
     rows = rows.select(F.col(item).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & is_direction(F.col("vector")))
     largest = F.array_max(F.transform("vector", F.abs))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventworks.llm.common import byte_slices
+from eventworks.llm.common import byte_slices, use_small_batches
 from eventworks.llm.words import split_words
 from eventworks.tables import read_table
 
@@ -134,7 +134,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENC
         encoder, end = word_encoder(tokenizer_file), np.array([end_id], dtype="<u4")
         for batch in batches:
             done = 0
-            for texts in byte_slices(batch["text"], 1 << 20):
+            for texts in byte_slices(batch["text"], 1 << 19):
                 ids, sizes = encoder.encode(texts)
                 rows: list[tuple] = []
                 for i, own in enumerate(np.split(ids, np.cumsum(sizes)[:-1])):
@@ -147,6 +147,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENC
                 arrays = [pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64(), pa.int64()), strict=True)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row)), *arrays], ["doc_id", "ids", "start", "length", "doc_tokens"])
 
+    use_small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     pieces = docs.select("doc_id", "text").mapInArrow(pack, f"doc_id {id_type}, ids binary, start long, length long, doc_tokens long")
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})

@@ -25,7 +25,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventworks.llm.common import hash_share, held_out, saved
+from eventworks.llm.common import hash_share, held_out, saved, use_small_batches
 from eventworks.tables import read_table
 
 THRESHOLD = 0.3
@@ -123,6 +123,7 @@ class ToxicityModel:
 
 
 def _with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.arrow_udf("array<double>")
@@ -154,6 +155,7 @@ def train_toxicity_model(labelled: DataFrame, rounds: int = 20, seed: int = 5) -
     Two fifths of the texts serve the lexicon, two fifths the trees, the rest calibration.
     With fewer than two labels the model only knows the base rate.
     """
+    use_small_batches(labelled.sparkSession)
     sample = saved(labelled.withColumn("part", F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(5))), "toxicity-sample")
     totals = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
     if len(totals) < 2:
