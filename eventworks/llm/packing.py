@@ -27,7 +27,7 @@ SEQUENCE = 4096
 END = 2
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a worker keeps, at about 30 bytes each.
-REMEMBERED = 4_000_000
+REMEMBERED = 500_000
 #: A sign with an id of its own, set between words that are encoded together.
 BETWEEN = "|"
 

@@ -57,7 +57,7 @@ class Lexicon(dict):
         self.weights = weights
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = weight = max((self.weights.get(t, 0.0) for t in terms(word)), default=0.0)
         return weight
