@@ -72,7 +72,8 @@ def top_ranked_vertices(
 
     Unnormalised ranks: rank(v) = (1 - d) + d * sum rank(u) / out(u) over subgraph edges,
     iterated from 1.0 until no rank moves by more than ``tol``.  The attribute is the
-    vertex's number of listed destinations.
+    vertex's number of listed destinations.  Ranks that still move after ``max_steps`` steps
+    are an error, not a result.
     """
     v = vertices.select("vertex")
     sub = edges.join(v.withColumnRenamed("vertex", "src"), "src", "left_semi").join(
@@ -98,6 +99,8 @@ def top_ranked_vertices(
         ranks = new
         if moved is None or moved <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle to {tol} within {max_steps} steps")
     attribute = edges.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).cast("double").alias("attribute"))
     top = ranks.orderBy(F.desc("rank"), F.asc("vertex")).limit(k)
     return top.join(attribute, "vertex", "left").select("vertex", "rank", F.coalesce("attribute", F.lit(0.0)).alias("attribute"))

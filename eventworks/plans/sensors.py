@@ -1,8 +1,8 @@
 """Sensor stream jobs over ``sensor_readings`` (arrival_seq, sensor_id, ts, temperature).
 
 These are the batch forms of event-time and arrival-order stream logic: alarms, running
-values, count and time windows, watermarks and late data.  The streaming forms in
-:mod:`eventworks.streaming.sensors` give the same final answers.
+values, count and time windows, watermarks and late data.  Keyed state and timers over a
+stream are in :mod:`eventworks.streaming.keyed`.
 
 Scale notes: nothing here puts a whole sensor into one task.  Arrival-order logic splits
 each sensor into parts of ``part_width`` consecutive arrival numbers and carries values
@@ -129,11 +129,13 @@ def sliding_count_window(
     """At every ``slide``-th arrival n of a sensor, the minimum of its rows max(1, n-size+1)..n.
 
     Each row is sent to the at most ceil(size/slide) window ends that include it, so the
-    work is a plain grouped aggregate with a bounded fan-out.
+    work is a plain grouped aggregate with a bounded fan-out.  With ``slide`` above
+    ``size``, rows between two windows are in none.
     """
     numbered = with_position(_valid(readings), "sensor_id", [F.col("arrival_seq")], _seq_part(part_width), name="p")
-    first_end = F.ceil(F.col("p") / slide) * slide
-    ends = F.sequence(first_end.cast("bigint"), (F.col("p") + size - 1).cast("bigint"), F.lit(slide).cast("bigint"))
+    first_end = (F.ceil(F.col("p") / slide) * slide).cast("bigint")
+    last_end = F.greatest(first_end, (F.col("p") + size - 1).cast("bigint"))
+    ends = F.sequence(first_end, last_end, F.lit(slide).cast("bigint"))
     fanned = numbered.select(
         "sensor_id", "p", "temperature", "arrival_seq",
         F.explode(F.filter(ends, lambda e: e <= F.col("p") + size - 1)).alias("n"),
@@ -193,8 +195,11 @@ def window_with_lateness(
     lateness_seconds: int = 1800,
     part_width: int = GLOBAL_PART_WIDTH,
 ) -> DataFrame:
-    """Minimum admitted reading per sensor and window; rows past the allowed lateness are excluded."""
-    admitted = _with_lateness(_valid(readings), size_seconds, delay_seconds, lateness_seconds, part_width).where(~F.col("late"))
+    """Minimum admitted reading per sensor and window; rows past the allowed lateness are excluded.
+
+    Readings without a temperature are no minimum, but their time advances the watermark.
+    """
+    admitted = _valid(_with_lateness(readings, size_seconds, delay_seconds, lateness_seconds, part_width)).where(~F.col("late"))
     return admitted.groupBy("sensor_id", "__start").agg(
         F.min(F.struct("temperature", "arrival_seq", "ts")).alias("__min"), F.count(F.lit(1)).alias("admitted")
     ).select(

@@ -140,13 +140,16 @@ def hits_by_hour(lines: DataFrame) -> DataFrame:
 def referrer_host_buckets(lines: DataFrame, n: int = 8) -> DataFrame:
     """Bucket in [0, n) per line from the referrer's host, so one host shares one bucket.
 
+    Only absolute URLs, those with a scheme, name a host.
+
     The bucket is a hash of the host alone, so it does not depend on other rows and can
     drive ``repartition`` or ``partitionBy`` for per-host output.
     """
     t = space_fields("line")
     web = lines.where(under(WEB_PREFIX)).select("file_path", "line_no", t.alias("t")).where(F.size("t") > 10)
     referrer = F.regexp_replace(F.col("t")[10], '^"|"$', "")
-    host = F.lower(F.try_parse_url(referrer, F.lit("HOST")))
+    absolute = F.try_parse_url(referrer, F.lit("PROTOCOL")).isNotNull()
+    host = F.when(absolute, F.lower(F.try_parse_url(referrer, F.lit("HOST"))))
     return (
         web.select("file_path", "line_no", host.alias("host"))
         .where(F.col("host").isNotNull() & (F.col("host") != ""))

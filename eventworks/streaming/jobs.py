@@ -192,12 +192,13 @@ def batch_word_counts(batch: DataFrame) -> DataFrame:
 
 def windowed_keyword_stream(stream: DataFrame, size: str = "10 seconds", slide: str = "5 seconds", delay: str = "5 seconds") -> DataFrame:
     """Search words per sliding event-time window, emitted once when the watermark passes
-    the window end (append mode)."""
-    rows = stream.where(F.col("search_keyword") != "null").select(
-        F.to_timestamp("action_time", "yyyy-MM-dd HH:mm:ss").alias("event_time"),
-        F.explode(F.split("search_keyword", " ", -1)).alias("word"),
-    ).where(F.col("word") != "")
-    counted = rows.withWatermark("event_time", delay).groupBy(F.window("event_time", size, slide).alias("w"), "word").count()
+    the window end (append mode).  A search without words counts nothing but moves the
+    watermark."""
+    searches = stream.where(F.col("search_keyword") != "null").select(
+        F.to_timestamp("action_time", "yyyy-MM-dd HH:mm:ss").alias("event_time"), "search_keyword"
+    ).withWatermark("event_time", delay)
+    rows = searches.select("event_time", F.explode(F.split("search_keyword", " ", -1)).alias("word")).where(F.col("word") != "")
+    counted = rows.groupBy(F.window("event_time", size, slide).alias("w"), "word").count()
     return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
 

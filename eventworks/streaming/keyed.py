@@ -5,6 +5,10 @@ temperatures) and a map (readings per temperature band).  Each micro-batch emits
 sensor's current snapshot; when the watermark passes the sensor's last reading plus the
 idle time, the timer fires, a final row marked ``expired`` is emitted and the state is
 dropped.  Rows of a key within a batch are processed in arrival order.
+
+Spark hands no row to keyed state once the watermark has passed it.  The delay must
+therefore exceed the longest lateness of the stream, or the result depends on how the input
+was cut into micro-batches.
 """
 
 from __future__ import annotations
@@ -65,7 +69,8 @@ def make_sensor_state_fn(idle_seconds: int):
     return process
 
 
-def keyed_sensor_state(stream: DataFrame, idle_seconds: int = 3600, delay: str = "2 minutes") -> DataFrame:
+def keyed_sensor_state(stream: DataFrame, idle_seconds: int = 3600, delay: str = "3 hours") -> DataFrame:
+    """Snapshots of each sensor's state; ``delay`` covers readings that arrive up to two hours late."""
     timed = stream.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
     return timed.groupBy("sensor_id").applyInPandasWithState(
         make_sensor_state_fn(idle_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
@@ -87,24 +92,28 @@ def keyed_process_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIRE_SCHEMA = "sensor_id string, first_ts bigint, fire_ts bigint"
-FIRST_STATE_SCHEMA = "first_ts long"
+FIRST_STATE_SCHEMA = "first_ts long, fired boolean"
 
 
 def make_first_event_timer_fn(after_seconds: int):
     """Per sensor: remember the first event time and fire once, ``after_seconds`` later,
-    when the watermark (the largest event time seen) reaches it."""
+    when the watermark (the largest event time seen) reaches it.  The state outlives the
+    timer, so later readings of the sensor start no second one."""
 
     def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         sensor = key[0]
         if state.hasTimedOut:
-            (first,) = state.get
-            state.remove()
+            first, _ = state.get
+            state.update((first, True))
             yield pd.DataFrame({"sensor_id": [sensor], "first_ts": [first], "fire_ts": [first + after_seconds]})
             return
         first = min(int(pdf["ts"].min()) for pdf in batches)
         if state.exists:
-            first = min(first, state.get[0])
-        state.update((first,))
+            earlier, fired = state.get
+            if fired:
+                return iter(())
+            first = min(first, earlier)
+        state.update((first, False))
         # A timer fires once the watermark passes it, so it is set just below the firing second.
         state.setTimeoutTimestamp(max((first + after_seconds) * 1000 - 1, state.getCurrentWatermarkMs() + 1))
         return iter(())
