@@ -122,9 +122,11 @@ def page_transitions(actions: DataFrame) -> DataFrame:
 
 
 def _session_pairs(actions: DataFrame) -> DataFrame:
-    nxt = with_next(
-        actions.select(*ACTION_COLUMNS), "session_id", _action_order(), _minute_part(), ["page_id"], prefix="next_"
-    )
+    """Pages that follow each other in a session.  Actions equal in time and page may change
+    places without changing a pair, so no other column is read."""
+    order = [F.col("action_time"), F.col("page_id")]
+    hour = F.substring("action_time", 1, 13)
+    nxt = with_next(actions.select("session_id", "action_time", "page_id"), "session_id", order, hour, ["page_id"], prefix="next_")
     # The last action of a session has no successor; a NULL page never forms a pair.
     return nxt.where(F.col("next_page_id").isNotNull() & F.col("page_id").isNotNull()).select(
         "session_id", F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page")
@@ -291,8 +293,7 @@ def action_log_ingest(actions: DataFrame, out_dir: str) -> tuple[DataFrame, dict
     """Validates the raw log, writes clean rows by day and bad rows to quarantine.
 
     Returns the clean table read back and the counts of valid and quarantined rows.  The
-    validation result is written once as the quarantine and clean tables, so the input is
-    scanned a single time for both outputs.
+    input is scanned once for each of the two outputs.
     """
     checked = validate_actions(actions)
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")

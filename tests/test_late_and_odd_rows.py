@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventworks.plans import graph, sensors, weblogs
+from eventworks.plans import clickstream, graph, sensors, weblogs
 from eventworks.streaming import keyed
 from eventworks.streaming.core import run_available
 
@@ -67,3 +67,10 @@ def test_unsettled_ranks_are_an_error(spark):
     edges = spark.createDataFrame([("1", "2"), ("2", "1"), ("2", "3"), ("3", "1")], "src string, dst string")
     with pytest.raises(RuntimeError, match="settle"):
         graph.top_ranked_vertices(edges, edges.selectExpr("src AS vertex").distinct(), max_steps=1)
+
+
+def test_page_pairs_read_three_columns(spark, sf_small):
+    actions = spark.read.parquet(f"{sf_small}/user_actions.parquet")
+    plan = clickstream.page_transitions(actions)._jdf.queryExecution().executedPlan().toString()
+    read = {line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema" in line}
+    assert read == {"struct<session_id:string,page_id:bigint,action_time:string>"}
