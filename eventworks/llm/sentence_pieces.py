@@ -7,6 +7,9 @@ A fold over the edges, in order of their ends, finds the path with the highest s
 (Viterbi).  Characters without a piece become their UTF-8 bytes, so every text can be
 encoded and decoding gives it back.
 
+Texts are dealt into blocks of bounded size.  What travels between tasks is every text once
+and the distinct words of each block, not every occurrence of a word.
+
 The scores of unigram models are log probabilities, and the result is the one the model
 defines.  Merge-based models only rank their pieces; by Zipf's law the logarithm of the rank
 takes the place of a probability.  Their result is a valid encoding of the same text, but not
@@ -17,13 +20,17 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from eventworks.llm.common import saved
+from eventworks.llm.common import use_small_batches
 from eventworks.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -32,6 +39,8 @@ BLANK = "▁"
 WORDS = rf"{BLANK}*+[\p{{L}}\p{{M}}]++|{BLANK}*+[^\p{{L}}\p{{M}}{BLANK}]++|{BLANK}++"
 #: Score of a character that has no piece; below any path of pieces.
 UNKNOWN = -1e12
+#: Bytes of text whose distinct words a worker holds at a time.
+BLOCK = 32 << 20
 
 
 def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
@@ -87,35 +96,75 @@ def _best_path(edges: Column) -> Column:
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``word`` and ``ids`` for each row of ``words``, whose column ``word`` is unique and not empty."""
+    """Add ``ids`` to ``words``, whose column ``word`` is unique and not empty."""
     known = pieces.where("piece is not null")
     longest = known.agg(F.max(F.length("piece"))).first()[0]
     byte_ids = [r["id"] for r in pieces.where("piece is null and bytes <> ''").orderBy("bytes").select("id").collect()]
     if len(byte_ids) != 256:
         raise ValueError("the vocabulary has no pieces for single bytes")
-    starts = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
+    others = [c for c in words.columns if c != "word"]
+    starts = words.select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
     size = F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start"))))
-    parts = starts.select("word", "start", size.alias("size")).withColumn("piece", F.expr("substring(word, start + 1, size)"))
+    parts = starts.select("*", size.alias("size")).withColumn("piece", F.expr("substring(word, start + 1, size)"))
     found = parts.join(F.broadcast(known.select("piece", "id", "score")), "piece", "left").where("id is not null or size = 1")
     utf8 = F.hex(F.encode("piece", "utf-8"))
     octets = F.transform(F.sequence(F.lit(1), F.length(utf8), F.lit(2)), lambda i: F.get(F.lit(byte_ids), F.conv(F.substring(utf8, i, F.lit(2)), 16, 10).cast("int")))
     ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(octets)
     edge = F.struct((F.col("start") + F.col("size")).alias("end"), "start", F.coalesce("score", F.lit(UNKNOWN)).alias("score"), ids.alias("ids"))
-    return found.groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges")).select("word", _best_path(F.col("edges")).alias("ids"))
-
-
-def encode_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    # A word's first character is always an edge; it alone carries the other columns.
+    carried = [F.first(F.when(F.expr("start = 0 and size = 1"), F.col(c)), ignorenulls=True).alias(c) for c in others]
+    lattice = found.groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"), *carried)
+    return lattice.select("word", *others, _best_path(F.col("edges")).alias("ids"))
+
+
+def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids of texts from those of their words; each block's words come before its texts."""
+    block, known = None, []
+    for batch in batches:
+        blocks, is_text = batch["block"].to_numpy(), pc.is_null(batch["word"]).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero((blocks[1:] != blocks[:-1]) | (is_text[1:] != is_text[:-1])) + 1
+        for start, stop in zip([0, *cuts], [*cuts, len(blocks)], strict=True):
+            if start == stop:
+                continue
+            part = batch.slice(start, stop - start)
+            if blocks[start] != block:
+                block, known = blocks[start], []
+            if not is_text[start]:
+                known.append(part.select(["word", "ids"]))
+                continue
+            sizes = pc.list_value_length(part["words"]).to_numpy()
+            ends = np.zeros(len(sizes) + 1, dtype=np.int64)
+            ids = np.zeros(0, dtype=np.int32)
+            if sizes.sum():
+                table = pa.Table.from_batches(known).combine_chunks()
+                known = table.to_batches()
+                own = known[0]["ids"]
+                at = pc.index_in(part["words"].flatten(), value_set=known[0]["word"]).to_numpy()
+                length = pc.list_value_length(own).to_numpy()
+                first, length = (np.cumsum(length) - length)[at], length[at].astype(np.int64)
+                after = np.concatenate([[0], np.cumsum(length)])
+                ids = own.flatten().to_numpy()[np.repeat(first - after[:-1], length) + np.arange(after[-1])]
+                ends[1:] = after[np.cumsum(sizes)]
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids, pa.int32()))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "ids"])
+
+
+def encode_texts(docs: DataFrame, pieces: DataFrame, block_bytes: int = BLOCK) -> DataFrame:
     """``doc_id`` and ``ids`` of every row of ``docs``; null and empty texts have no ids.
 
-    Repeated rows are encoded as often as they occur.
+    Repeated rows are encoded as often as they occur.  A text longer than ``block_bytes`` is
+    encoded like any other.
     """
-    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    numbered = numbered.select("doc_id", "row", F.posexplode_outer(split_words(F.col("text"))).alias("at", "word"))
-    # Written once, so that the numbering of rows cannot change if a task runs again.
-    words = saved(numbered, "piece-words")
-    encoded = encode_words(words.where("word is not null").select("word").distinct(), pieces)
-    placed = words.join(encoded, "word", "left").groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.when(F.col("ids").isNotNull(), F.struct("at", "ids")))).alias("found"))
-    return placed.select("doc_id", F.flatten(F.transform("found", lambda f: f["ids"])).alias("ids"))
+    use_small_batches(docs.sparkSession)
+    total = docs.agg(F.sum(F.octet_length("text").cast("double"))).first()[0] or 0.0
+    count = max(1, math.ceil(total / block_bytes))
+    # The block follows from the row's values, so a task that runs again deals alike.
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"), "doc_id", "text")
+    found = dealt.select("block", F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").agg(F.collect_set("block").alias("blocks"))
+    words = encode_words(found, pieces).select(F.explode("blocks").alias("block"), "word", "ids")
+    rows = words.unionByName(dealt, allowMissingColumns=True).repartition(count, "block").sortWithinPartitions("block", F.col("word").isNull())
+    split = rows.select("block", "word", "ids", "doc_id", F.when(F.col("word").isNull(), split_words(F.col("text"))).alias("words"))
+    return split.mapInArrow(_put_together, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, pieces: DataFrame, ids: str = "ids") -> DataFrame:

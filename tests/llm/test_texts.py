@@ -115,6 +115,15 @@ def test_pieces_decode_to_the_text_and_are_the_best_path(spark):
     assert sum(by_id[i] for i in ids) == pytest.approx(best[-1])
 
 
+def test_blocks_of_texts_do_not_change_their_pieces(spark):
+    pieces = sentence_pieces.piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.VOCABULARY))
+    docs = table(spark, ["the cat sat", None, "", "on the mat " * 40, "the cat sat", "a cat, a mat"])
+    docs = docs.union(docs)
+    whole, split = (sorted((r["doc_id"], r["ids"]) for r in sentence_pieces.encode_texts(docs, pieces, size).collect()) for size in (1 << 20, 50))
+    assert whole == split
+    assert len(whole) == 12 and whole[0][1] == whole[8][1] != []
+
+
 def test_languages_of_unseen_texts(spark):
     english, german = "the cat and the dog went over there with them".split(), "der hund und die katze gingen mit ihnen über das feld".split()
     rng = random.Random(5)
