@@ -1,4 +1,4 @@
-"""Join helpers: lookups against a dimension whose size is checked before broadcasting."""
+"""Join helpers: lookups against a dimension, and co-grouped lists."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast explicitly; larger ones are shuffled and
-# left to adaptive execution, which still broadcasts when the runtime size is small.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it holds at most ``max_rows`` rows, else ``dim`` unchanged.
-
-    The row count is one cheap aggregate over the dimension alone (``limit`` stops it
-    early once the bound is exceeded).
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def lookup_join(
     fact: DataFrame,
@@ -29,14 +15,14 @@ def lookup_join(
     dim_key: str,
     value: str,
     default: object = None,
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left lookup of ``value`` from ``dim``; a miss (or NULL key) gets ``default``.
 
-    A matched dimension row whose value is NULL keeps NULL.
+    A matched dimension row whose value is NULL keeps NULL.  Whether the dimension is
+    broadcast is left to Spark, which knows its size in bytes at run time.
     """
     side = dim.select(F.col(dim_key).alias("__k"), F.col(value).alias("__v"), F.lit(True).alias("__hit"))
-    joined = fact.join(broadcast_if_small(side, max_rows), fact[fact_key] == F.col("__k"), "left")
+    joined = fact.join(side, fact[fact_key] == F.col("__k"), "left")
     filled = F.when(F.col("__hit").isNull(), F.lit(default)).otherwise(F.col("__v"))
     return joined.withColumn(value, filled).drop("__k", "__v", "__hit")
 

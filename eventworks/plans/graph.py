@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventworks.operators.joins import BROADCAST_MAX_ROWS
 from eventworks.plans.weblogs import LINKS_PREFIX, SSSP_PREFIX, adjacency_to_edges, graph_vertex_lines
 from eventworks.session import checkpoint_root, use_utc
 from eventworks.tables import read_table
@@ -21,11 +20,6 @@ from eventworks.tables import read_table
 CHECKPOINT_EVERY = 5
 
 
-def _small(df: DataFrame, fits: bool) -> DataFrame:
-    """Broadcast per-vertex values when the vertex count was checked to be small."""
-    return F.broadcast(df) if fits else df
-
-
 def _cut(df: DataFrame, step: int) -> DataFrame:
     if step % CHECKPOINT_EVERY == 0:
         checkpoint_root(df.sparkSession)
@@ -40,7 +34,6 @@ def pagerank(edges: DataFrame, vertices: DataFrame, supersteps: int = 30, dampin
     vertices is lost, and dangling vertices pass nothing on.
     """
     n = vertices.count()
-    fits = n <= BROADCAST_MAX_ROWS
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     v = vertices.select("vertex")
     weighted = (
@@ -54,11 +47,11 @@ def pagerank(edges: DataFrame, vertices: DataFrame, supersteps: int = 30, dampin
     ranks = v.select("vertex", F.lit(1.0 / n).alias("rank"))
     for step in range(1, supersteps):
         contrib = (
-            weighted.join(_small(ranks.withColumnRenamed("vertex", "src"), fits), "src")
+            weighted.join(ranks.withColumnRenamed("vertex", "src"), "src")
             .groupBy(F.col("dst").alias("vertex"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
         )
-        ranks = v.join(_small(contrib, fits), "vertex", "left").select(
+        ranks = v.join(contrib, "vertex", "left").select(
             "vertex", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")
         )
         ranks = _cut(ranks, step)
@@ -83,17 +76,16 @@ def top_ranked_vertices(
     weighted = sub.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).join(out_deg, "src").select(
         "src", "dst", (F.col("mult") / F.col("out")).alias("w")
     ).repartition("src").cache()
-    fits = vertices.count() <= BROADCAST_MAX_ROWS
     ranks = v.select("vertex", F.lit(1.0).alias("rank"))
     for step in range(1, max_steps + 1):
-        contrib = weighted.join(_small(ranks.withColumnRenamed("vertex", "src"), fits), "src").groupBy(
+        contrib = weighted.join(ranks.withColumnRenamed("vertex", "src"), "src").groupBy(
             F.col("dst").alias("vertex")
         ).agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
-        new = v.join(_small(contrib, fits), "vertex", "left").select(
+        new = v.join(contrib, "vertex", "left").select(
             "vertex", (F.lit(1 - damping) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")
         )
         new = _cut(new, step) if step % CHECKPOINT_EVERY == 0 else new.cache()
-        moved = new.join(_small(ranks.withColumnRenamed("rank", "old"), fits), "vertex").agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        moved = new.join(ranks.withColumnRenamed("rank", "old"), "vertex").agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         # The new ranks are materialised now, so the previous step's copy can go.
         ranks.unpersist()
         ranks = new
@@ -114,7 +106,6 @@ def shortest_paths(edges: DataFrame, vertices: DataFrame, source: int, max_steps
     positive weights this ends after at most |V| steps.
     """
     lightest = edges.groupBy("src", "dst").agg(F.min("weight").alias("w")).repartition("src").cache()
-    fits = vertices.count() <= BROADCAST_MAX_ROWS
     dist = vertices.select("vertex").withColumn("d", F.when(F.col("vertex") == source, F.lit(0)).cast("bigint"))
     frontier = dist.where(F.col("d").isNotNull())
     previous = None
@@ -122,12 +113,12 @@ def shortest_paths(edges: DataFrame, vertices: DataFrame, source: int, max_steps
     while True:
         step += 1
         cand = (
-            _small(frontier.select(F.col("vertex").alias("src"), "d"), fits)
+            frontier.select(F.col("vertex").alias("src"), "d")
             .join(lightest, "src")
             .groupBy(F.col("dst").alias("vertex"))
             .agg(F.min(F.col("d") + F.col("w")).alias("cand"))
         )
-        joined = dist.join(_small(cand, fits), "vertex", "left")
+        joined = dist.join(cand, "vertex", "left")
         improved_flag = F.col("cand").isNotNull() & (F.col("d").isNull() | (F.col("cand") < F.col("d")))
         new_dist = joined.select("vertex", F.when(improved_flag, F.col("cand")).otherwise(F.col("d")).alias("d"), improved_flag.alias("__imp"))
         new_dist = _cut(new_dist, step) if step % CHECKPOINT_EVERY == 0 else new_dist.cache()

@@ -204,21 +204,6 @@ def cogroup_funnel(events: DataFrame, rows_per_group: int = FUNNEL_ROWS_PER_GROU
     return cogroup_apply(views, buys, ["bucket", "day"], hourly_funnel, HOURLY_FUNNEL_SCHEMA)
 
 
-# ---------------------------------------------------------------------------- micro-batch aggregates
-
-
-def per_batch_counts(events: DataFrame, batch_seconds: int = 3600) -> DataFrame:
-    """Batch form of per-micro-batch aggregation: with one micro-batch per ``batch_seconds``
-    of arrival time, each batch's row count per behavior word, its item-id sum and its
-    count of error-like rows (behavior that is not one of the known words)."""
-    batch = F.floor(F.unix_seconds(F.col("arrival_time").cast("timestamp")) / batch_seconds).cast("bigint")
-    known = ["pv", "cart", "fav", "buy", "ad_click"] + MARKETING_BEHAVIORS
-    return events.select(batch.alias("batch"), behavior().alias("behavior"), "item_id").groupBy("batch", "behavior").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("item_id").alias("item_sum"),
-        F.count_if(~F.col("behavior").isin(known)).alias("errors"),
-    )
-
-
 # ---------------------------------------------------------------------------- runners
 
 
@@ -263,10 +248,6 @@ def cogroup_apply_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return cogroup_funnel(_events(spark, data_dir))
 
 
-def per_batch_agg_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return per_batch_counts(_events(spark, data_dir))
-
-
 # ---------------------------------------------------------------------------- reference SQL (DuckDB)
 
 PAGE_VIEWS_SQL = """

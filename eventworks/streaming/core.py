@@ -16,19 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Input bytes of one micro-batch, so that a backlog of any size is worked off in parts.
+BATCH_BYTES = 64 << 30
+
+
+def table_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Streams a Parquet table, stored as one file or as a folder of files.
 
     The path is given to the file source as a glob (its last character as a class), which
-    the source accepts for a single file as well as for a folder.
+    the source accepts for a single file as well as for a folder.  A micro-batch takes files
+    up to ``batch_bytes`` together, and at least one file.
     """
     schema = spark.read.parquet(path).schema
     glob = path.rstrip("/")
     glob = glob[:-1] + "[" + glob[-1] + "]"
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(glob)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(glob)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -18,6 +18,8 @@ from eventworks.streaming.core import keyed_batches, read_latest, run_available,
 from eventworks.tables import table_path
 
 RESTARTS = 2
+#: Tasks that write one hour of arrivals, so that a busy hour is not one task's work.
+WRITERS_PER_HOUR = 8
 
 
 def _typed_tracking(stream: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def land_in_time_buckets(stream: DataFrame, out_dir: str, checkpoint: str) -> No
     """Writes each row under day=yyyy-MM-dd/hour=HH of its arrival time (UTC)."""
     landed = stream.withColumn("day", F.date_format("arrival_time", "yyyy-MM-dd")).withColumn(
         "hour", F.date_format("arrival_time", "HH")
-    )
+    ).repartition("day", "hour", F.pmod(F.xxhash64("user_id", "ts"), F.lit(WRITERS_PER_HOUR)))
     run_available(landed.writeStream.format("parquet").option("path", out_dir).partitionBy("day", "hour"), checkpoint)
 
 
@@ -233,6 +235,14 @@ def tracking_to_time_buckets_query(spark: SparkSession, data_dir: str) -> DataFr
     return tracking_to_time_buckets(spark, table_path(data_dir, "app_events"), work_dir(spark, "tracking_buckets"))
 
 
+def per_batch_agg_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, item-id sum and unknown words per behaviour, for each micro-batch on its own."""
+    use_utc(spark)
+    root = work_dir(spark, "per_batch")
+    per_batch(table_stream(spark, table_path(data_dir, "app_events")), batch_word_counts, f"{root}/results", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/results")
+
+
 def running_word_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return running_word_count(spark, table_path(data_dir, "documents"), work_dir(spark, "running_words"))

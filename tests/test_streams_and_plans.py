@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eventworks.plans import clickstream, sensors, tracking
 from eventworks.streaming import jobs
-from eventworks.streaming.core import run_available
+from eventworks.streaming.core import run_available, table_stream
 
 
 def _plan(df) -> str:
@@ -118,6 +118,18 @@ def test_per_batch_results_are_per_batch(spark, sf_small, tmp_path):
     assert total == want
 
 
+def test_micro_batches_are_bounded_by_bytes(spark, sf_small, tmp_path):
+    src = str(tmp_path / "events")
+    events = spark.read.parquet(f"{sf_small}/app_events.parquet")
+    events.repartition(3).write.parquet(src)
+    for limit, batches in ((1, 3), (1 << 30, 1)):
+        out = str(tmp_path / f"out{limit}")
+        jobs.per_batch(table_stream(spark, src, limit), jobs.batch_word_counts, out, f"{out}-checkpoint")
+        found = spark.read.parquet(out)
+        assert found.select("batch").distinct().count() == batches
+        assert found.agg(F.sum("rows")).first()[0] == events.count()
+
+
 def test_unique_visitors_stream_equals_batch(spark, sf_small, tmp_path):
     src = f"{sf_small}/app_events.parquet"
     got = sorted(map(tuple, jobs.unique_visitors_stream(spark, src, str(tmp_path / "uv")).collect()))
