@@ -23,6 +23,9 @@ from eventworks.tables import read_table
 BUCKETS = 1 << 16
 LONGEST = 3
 UNDETERMINED = "und"
+#: Characters from which on a text is held to the next limit of likelihood.
+LENGTHS = (8, 16, 32, 64, 128, 256, 512, 1024)
+MARGIN = 2.5
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], dtype=np.uint64)
 _NOT_LETTERS = np.array([chr(c).isalpha() is False for c in range(128)])
 
@@ -104,11 +107,56 @@ def score_texts(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.
     return best, 1.0 / odds.sum(axis=1)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def text_fit(texts: list[str], model: LanguageModel, best: np.ndarray) -> np.ndarray:
+    """Mean log probability of each text's n-grams in the language ``best``."""
+    buckets, starts = ngram_buckets(texts)
+    language = np.repeat(best, np.diff(np.append(starts, len(buckets))))
+    total = np.add.reduceat(model.log_prob[buckets, language[:, None]].sum(axis=1, dtype=np.float64), starts)
+    return total / np.maximum(1, np.add.reduceat((buckets < BUCKETS).sum(axis=1), starts))
+
+
+def _length_class(texts: list[str]) -> np.ndarray:
+    return np.searchsorted(LENGTHS, np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)), side="right").clip(1) - 1
+
+
+def least_fits(labelled: DataFrame, model: LanguageModel, per_language: int = 500) -> np.ndarray:
+    """The ``text_fit`` that texts of a language almost always reach: a row per length, a column per language.
+
+    ``labelled`` has texts that the model has not learned from.  Short texts vary more, so
+    beginnings of each of ``LENGTHS`` are looked at.  The limit lies five standard deviations
+    below the median, and at least ``MARGIN``, as texts on other subjects use other words.
+    The deviation is taken from the quartile, so that odd texts among the labelled ones do
+    not lower the limit.  A language with fewer than 20 texts has no limit.
+    """
+    known = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isin(model.languages)).select("lang", F.substring("text", 1, LENGTHS[-1]).alias("text"))
+    totals = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    limits = np.full((len(LENGTHS), len(model.languages)), -np.inf)
+    for i, lang in enumerate(model.languages):
+        if totals.get(lang, 0) >= 20:
+            rows = known.where((F.col("lang") == lang) & hash_share(min(1.0, per_language / totals[lang]), F.col("text"))).collect()
+            limits[:, i] = _limits([r["text"] for r in rows], model, i)
+    return limits
+
+
+def _limits(texts: list[str], model: LanguageModel, language: int) -> np.ndarray:
+    found = np.full(len(LENGTHS), -np.inf)
+    for k, length in enumerate(LENGTHS):
+        parts = [t[:length] for t in texts if len(t) >= length]
+        if len(parts) >= 20:
+            low, middle = np.quantile(text_fit(parts, model, np.full(len(parts), language)), [0.25, 0.5])
+            found[k] = middle - max(5 * (middle - low) / 0.6745, MARGIN)
+        elif k:
+            found[k] = found[k - 1]
+    return found
+
+
+def identify_language(docs: DataFrame, model: LanguageModel, least: np.ndarray | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score`` (0 to 1) from the column ``text``.
 
-    A text that is null, empty or without any letter gets ``und`` and 0.  Equal texts get
-    equal answers; columns of these two names that ``docs`` already had are replaced.
+    A text that is null, empty or without any letter gets ``und`` and 0, and so does one
+    whose n-grams are less likely than ``least`` (see ``least_fits``) in the best language.
+    Equal texts get equal answers; columns of these two names that ``docs`` already had are
+    replaced.
     """
     use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -118,8 +166,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         known, langs, scores = shared.value, [], []
         for part in byte_slices(texts, per_slice):
-            best, score = score_texts([t or "" for t in part.to_pylist()], known)
-            langs += [known.languages[i] for i in best]
+            read = [t or "" for t in part.to_pylist()]
+            best, score = score_texts(read, known)
+            fits = np.ones(len(read), dtype=bool) if least is None else text_fit(read, known, best) >= least[_length_class(read), best]
+            langs += [known.languages[i] if fit else UNDETERMINED for i, fit in zip(best, fits, strict=True)]
+            score = np.where(fits, score, 0.0)
             scores.append(score)
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["lang", "score"])
 
