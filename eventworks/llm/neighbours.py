@@ -7,8 +7,9 @@ are brought together by joins, compared, and told about better neighbours.  The
 graph.  A query starts at its own vertex, and hop by hop looks at the neighbours of the
 nearest vertices it knows.
 
-Nearness is the inner product.  The graph is built on half-precision copies; the candidates
-that a search ends with are ranked in double precision on the original vectors.
+Nearness is the inner product.  The graph is built on half-precision copies, each scaled by
+its own largest component; the candidates that a search ends with are ranked in double
+precision on the original vectors.
 """
 
 from __future__ import annotations
@@ -37,11 +38,28 @@ HOPS = 3
 BEAM = 64
 #: Better neighbours of a vector that one neighbourhood reports.
 REPORTED = 6
+#: Largest ratio of a vector's length to the usual one that the search tells apart.
+FARTHEST = 1e15
 _LISTS = "node long, others array<long>, scores array<float>"
 
 
-def _vectors(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float16).reshape(len(column), -1).astype(np.float32)
+def short_copies(vectors: np.ndarray, scale: float) -> list[bytes]:
+    """Each row as its largest component in units of ``scale``, and its direction in half precision.
+
+    Lengths more than ``FARTHEST`` times above or below ``scale`` are cut to that, so that no
+    inner product leaves the range of single precision.
+    """
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    with np.errstate(over="ignore", under="ignore"):
+        factors = np.clip(largest / scale, 1 / FARTHEST, FARTHEST).astype(np.float32)
+        directions = (vectors / largest).astype(np.float16)
+    return [f.tobytes() + d.tobytes() for f, d in zip(factors, directions, strict=True)]
+
+
+def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The rows that ``short_copies`` has made, in single precision."""
+    parts = np.frombuffer(b"".join(column.to_pylist()), dtype=np.float16).reshape(len(column), -1)
+    return parts[:, 2:].astype(np.float32) * np.ascontiguousarray(parts[:, :2]).view(np.float32)
 
 
 def top_lists(node: np.ndarray, other: np.ndarray, score: np.ndarray, keep: int) -> pa.RecordBatch:
@@ -209,7 +227,7 @@ def nearest_neighbours(rows: DataFrame, queries: Column, k: int = 20, item: str
     rows = rows.select(F.col(item).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & is_direction(F.col("vector")))
     largest = F.array_max(F.transform("vector", F.abs))
-    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.max(largest).alias("largest"))
+    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(largest, 0.5).alias("largest"))
     usual = sizes.orderBy(F.desc("n"), "size").first()
     size, scale = (usual["size"], usual["largest"]) if usual else (0, 1.0)
     rows = rows.where(F.size("vector") == size).groupBy("id", "vector").agg(F.max("asks").alias("asks"))
@@ -222,8 +240,8 @@ def nearest_neighbours(rows: DataFrame, queries: Column, k: int = 20, item: str
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, size) / scale
-            yield pa.RecordBatch.from_pydict({"node": batch["node"], "vector": pa.array([v.tobytes() for v in values.astype(np.float16)], pa.binary())})
+            values = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, size)
+            yield pa.RecordBatch.from_pydict({"node": batch["node"], "vector": pa.array(short_copies(values, scale), pa.binary())})
 
     points = saved(classes.select("node", "vector").mapInArrow(shorten, "node long, vector binary"), "neighbour-points")
     graph = neighbour_graph(points, points.count(), max(DEGREE, k + 12))

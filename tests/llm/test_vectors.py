@@ -87,3 +87,13 @@ def test_few_vectors_are_all_neighbours(spark):
     got = nearest_neighbours(rows, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r["rank"], r["vec_id"]) for r in got] == [(1, 1), (2, 2)]
     assert nearest_neighbours(rows.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_one_long_vector_does_not_hide_the_others(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 60)
+    vectors = dict(enumerate(made_vectors(3))) | {999: 1e9 * made_vectors(4)[0]}
+    vectors = {i: v.astype(np.float32) for i, v in vectors.items()}
+    rows = spark.createDataFrame([(i, v.tolist(), 0, 0) for i, v in vectors.items()], SCHEMA)
+    got = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(rows, F.col("vec_id") % 10 == 0, k=5).collect()}
+    wanted = {(i, j) for i in vectors if i % 10 == 0 for j in nearest(vectors, i, 5)}
+    assert len(got & wanted) >= 0.97 * len(wanted)
