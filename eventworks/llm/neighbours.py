@@ -5,7 +5,7 @@ cells, in which a block of vectors is compared at once.  Then they descend: a ve
 neighbours, and those that have it as a neighbour, are likely to be near each other, so they
 are brought together by joins, compared, and told about better neighbours.  The lists form a
 graph.  A query starts at its own vertex, and hop by hop looks at the neighbours of the
-nearest vertices it knows.
+nearest vertices it knows, and at what other queries of its block meet.
 
 Nearness is the inner product.  The graph is built on half-precision copies, each scaled by
 its own largest component; the candidates that a search ends with are ranked in double
@@ -34,8 +34,13 @@ CELL = 2000
 DIVISIONS = 20
 ROUNDS = 2
 HOPS = 3
-#: Nearest vertices whose neighbours a query looks at in each hop.
+#: Nearest vertices whose neighbours a query looks at in each hop, at least.
 BEAM = 64
+#: For each so many vectors in the table the beam holds one vertex.
+VECTORS_A_BEAM = 8000
+#: Queries of a block, and vectors that are compared with a block at once.
+QUERIES = 512
+COMPARED = 16_000
 #: Better neighbours of a vector that one neighbourhood reports.
 REPORTED = 6
 #: Largest ratio of a vector's length to the usual one that the search tells apart.
@@ -185,29 +190,50 @@ def neighbour_graph(points: DataFrame, total: int, degree: int = DEGREE, rounds:
     return graph
 
 
-def search(graph: DataFrame, points: DataFrame, queries: DataFrame, hops: int = HOPS, beam: int = BEAM) -> DataFrame:
-    """Lists of the nearest vertices to each node in ``queries`` (``node``), found along the graph."""
+def search(graph: DataFrame, points: DataFrame, queries: DataFrame, total: int, hops: int = HOPS) -> DataFrame:
+    """Lists of the nearest vertices to each node in ``queries`` (``node``), found along the graph.
+
+    Queries are dealt into blocks at random, and what one of them meets is compared with all
+    of its block.  A vector is so sent once for many queries, and a query also sees what lies
+    off its own path.  The beam widens with the ``total`` of vectors, as a path of fixed width
+    misses more of them the more there are.
+    """
+    beam = max(BEAM, math.ceil(total / VECTORS_A_BEAM))
+    blocks, parts = max(1, math.ceil(queries.count() / QUERIES)), max(1, math.ceil(total / COMPARED))
+    block = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(blocks)).alias("block")
+    part = F.pmod(F.xxhash64("node", F.lit(5)), F.lit(parts)).alias("part")
     links = saved(neighbourhoods(graph), "neighbour-links")
-    found = saved(graph.join(queries, "node", "left_semi").withColumn("seen", F.array().cast("array<long>")), "neighbour-search")
+    found = saved(graph.join(queries, "node", "left_semi"), "neighbour-search")
+    asking = points.join(queries, "node", "left_semi").select(block, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"), F.lit(True).alias("asks"), "node", "vector")
+    passed = met = None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, ["node"]):
-            nodes, others, vectors = table["node"].to_numpy(), table["other"].to_numpy(), _vectors(table["vector"])
-            own = np.flatnonzero(nodes == others)  # each query's own vector, one in every group
-            scores = np.einsum("ij,ij->i", vectors, np.repeat(vectors[own], np.diff(starts), axis=0))
-            rest = nodes != others
-            yield top_lists(nodes[rest], others[rest], scores[rest], beam)
+        for table, starts in whole_groups(batches, ["block", "part"]):
+            asks, nodes, vectors = table["asks"].to_numpy(), table["node"].to_numpy(), table["vector"]
+            for lo, hi in zip(starts[:-1], starts[1:], strict=True):
+                own, others = lo + np.flatnonzero(asks[lo:hi]), lo + np.flatnonzero(~asks[lo:hi])
+                if not own.size or not others.size:
+                    continue
+                near, keep = _vectors(vectors.take(others)), min(beam, len(others))
+                for at in range(0, len(own), 128):
+                    rows = own[at : at + 128]
+                    scores = _vectors(vectors.take(rows)) @ near.T
+                    scores[nodes[rows][:, None] == nodes[others]] = -np.inf
+                    best = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
+                    value = np.take_along_axis(scores, best, 1)
+                    row, column = np.nonzero(value > -np.inf)
+                    yield top_lists(nodes[rows[row]], nodes[others[best[row, column]]], value[row, column], beam)
 
     for _ in range(hops):
-        step = F.array_except(F.slice("others", 1, beam), "seen")
-        looked = found.select("node", F.explode(step).alias("via"))
-        met = looked.join(links.select(F.col("node").alias("via"), "other"), "via").select("node", "other")
-        met = met.unionByName(looked.select("node", F.col("node").alias("other"))).distinct()
-        met = met.join(points.withColumnRenamed("node", "other"), "other").select("node", "other", "vector")
-        new = met.repartition("node").sortWithinPartitions("node").mapInArrow(score, _LISTS)
-        merged = _merged(found.select("node", "others", "scores").unionByName(new), beam)
-        found = saved(merged.join(found.select("node", F.array_union("seen", step).alias("seen")), "node"), "neighbour-search")
-    return found.drop("seen")
+        looked = found.select(block, F.explode(F.slice("others", 1, beam)).alias("via")).distinct()
+        looked = saved(looked if passed is None else looked.join(passed, ["block", "via"], "left_anti"), "neighbour-looked")
+        new = looked.join(links.select(F.col("node").alias("via"), F.col("other").alias("node")), "via").select("block", "node").distinct()
+        new = saved(new if met is None else new.join(met, ["block", "node"], "left_anti"), "neighbour-met")
+        passed, met = (looked, new) if passed is None else (passed.unionByName(looked), met.unionByName(new))
+        sent = new.join(points, "node").select("block", part, F.lit(False).alias("asks"), "node", "vector").unionByName(asking)
+        lists = sent.repartition("block", "part").sortWithinPartitions("block", "part").mapInArrow(score, _LISTS)
+        found = saved(_merged(found.unionByName(lists), beam), "neighbour-search")
+    return found
 
 
 def _inner_product(a: str, b: str) -> Column:
@@ -244,10 +270,11 @@ def nearest_neighbours(rows: DataFrame, queries: Column, k: int = 20, item: str
             yield pa.RecordBatch.from_pydict({"node": batch["node"], "vector": pa.array(short_copies(values, scale), pa.binary())})
 
     points = saved(classes.select("node", "vector").mapInArrow(shorten, "node long, vector binary"), "neighbour-points")
-    graph = neighbour_graph(points, points.count(), max(DEGREE, k + 12))
+    total = points.count()
+    graph = neighbour_graph(points, total, max(DEGREE, k + 12))
     asking = rows.where("asks").select(F.col("id").alias("query_id"), "vector").join(classes.select("node", "vector"), "vector")
     asking = saved(asking.select("query_id", "node"), "neighbour-queries")
-    found = search(graph, points, asking.select("node").distinct())
+    found = search(graph, points, asking.select("node").distinct(), total)
 
     near = found.select("node", F.explode(F.slice("others", 1, 2 * k)).alias("other")).unionByName(asking.select("node", F.col("node").alias("other")).distinct())
     near = near.join(classes.select("node", F.col("vector").alias("own")), "node").join(classes.select(F.col("node").alias("other"), "ids", "vector"), "other")

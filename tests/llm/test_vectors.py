@@ -89,6 +89,19 @@ def test_few_vectors_are_all_neighbours(spark):
     assert nearest_neighbours(rows.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_neighbours_are_found_where_a_narrow_path_misses_them(spark, monkeypatch):
+    """Random vectors have no structure that leads a search to the nearest ones."""
+    for name, value in {"CELL": 50, "DIVISIONS": 2, "ROUNDS": 1, "BEAM": 16}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    vectors = unit_rows(np.random.default_rng(8).standard_normal((3000, 64)).astype(np.float32))
+    rows = spark.createDataFrame([(i, v.tolist(), 0, 0) for i, v in enumerate(vectors)], SCHEMA)
+    got = nearest_neighbours(rows, F.col("vec_id") % 20 == 0, k=10).select("query_id", "vec_id").collect()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -1
+    wanted = {(20 * i, int(j)) for i, row in enumerate(scores) for j in np.argsort(-row)[:10]}
+    assert len(wanted & {tuple(r) for r in got}) >= 0.97 * len(wanted)
+
+
 def test_one_long_vector_does_not_hide_the_others(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL", 60)
     vectors = dict(enumerate(made_vectors(3))) | {999: 1e9 * made_vectors(4)[0]}
