@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventworks.session import work_dir
@@ -124,3 +124,19 @@ def in_blocks(members: DataFrame, group: str, item: str, size: int, weight: str
         .repartition(F.col(group), F.col("block_a"), F.col("block_b"))
         .sortWithinPartitions(group, "block_a", "block_b", item)
     )
+
+
+def ranked(rows: DataFrame, name: str, *order: Column) -> DataFrame:
+    """``rows`` with the long column ``name``: their place from 0 in ``order``.
+
+    Rows are cut into ranges, sorted there and written to the shared work folder; only the
+    number of rows in each range, one line for each task, is added up in one place.
+    """
+    sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = saved(sorted_rows.withColumn("__at", F.monotonically_increasing_id()), f"ranked-{name}")
+    placed = placed.withColumn("__range", F.shiftright("__at", 33))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("__range").count()
+    before = sizes.select("__range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__before"))
+    place = F.col("__before") + F.col("__at").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(before), "__range").withColumn(name, place).drop("__at", "__range", "__before")
