@@ -12,9 +12,10 @@ partial aggregation; nothing needs the whole history of one key in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventworks.operators.ordered import with_next, with_position, with_previous
 from eventworks.session import use_utc, work_dir
 from eventworks.tables import read_table
 
@@ -22,17 +23,25 @@ KNOWN_OPS = ["r", "c", "u", "d"]
 CHANGE_COLUMNS = ["seq", "op", "id", "name", "sex", "ts_ms"]
 
 
+def recognised_changes(changes: DataFrame) -> DataFrame:
+    """Changes with a recognised, normalised op; redelivered copies stay."""
+    norm = changes.select(*[F.lower(F.trim("op")).alias("op") if c == "op" else F.col(c) for c in CHANGE_COLUMNS])
+    return norm.where(F.col("op").isin(KNOWN_OPS))
+
+
 def normalized_changes(changes: DataFrame) -> DataFrame:
     """One row per ``seq`` with a recognised, normalised op."""
-    norm = changes.select(*[F.lower(F.trim("op")).alias("op") if c == "op" else F.col(c) for c in CHANGE_COLUMNS])
-    return norm.where(F.col("op").isin(KNOWN_OPS)).dropDuplicates(["seq"])
+    return recognised_changes(changes).dropDuplicates(["seq"])
+
+
+def _change() -> Column:
+    return F.struct("seq", "op", "name", "sex", "ts_ms")
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The change with the highest seq per id, deletes included as tombstones."""
-    latest = normalized_changes(changes).groupBy("id").agg(
-        F.max(F.struct("seq", "op", "name", "sex", "ts_ms")).alias("c")
-    )
+    # Copies of a change don't alter the maximum.
+    latest = recognised_changes(changes).groupBy("id").agg(F.max(_change()).alias("c"))
     return latest.select("c.seq", "c.op", "id", "c.name", "c.sex", "c.ts_ms")
 
 
@@ -48,48 +57,38 @@ def apply_changes(changes: DataFrame) -> DataFrame:
     return current_state(latest_changes(changes))
 
 
-def merge_changes(target_dir: str, changes: DataFrame, batch_id: int) -> None:
-    """Merges a batch of changes into a keyed target table stored under ``target_dir``.
+def snapshot_diff(changes: DataFrame, before_ms: int) -> DataFrame:
+    """Inserts, updates and deletes between the table as of ``before_ms`` and now.
 
-    Each batch is written as its own partition (``batch=<id>``) holding the batch's latest
-    change per id, tombstones included; rewriting a batch replaces only its partition, so a
-    retried micro-batch never duplicates anything.  Reading the target resolves the newest
-    change per id across batches (:func:`read_merged`), and :func:`compact_changes` folds
-    the batches into one.
+    Both states of an id come from one pass over its changes.
     """
-    spark = changes.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        latest_changes(changes).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch").parquet(
-            target_dir
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def read_merged(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The current table held by a merged target: newest change per id wins, deletes removed."""
-    return apply_changes(spark.read.parquet(target_dir).drop("batch"))
-
-
-def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Inserts, updates and deletes between two states (id, name, sex, ...)."""
-    o = old.select("id", F.col("name").alias("old_name"), F.col("sex").alias("old_sex"), F.lit(True).alias("__o"))
-    n = new.select("id", F.col("name").alias("new_name"), F.col("sex").alias("new_sex"), F.lit(True).alias("__n"))
-    j = o.join(n, "id", "full")
-    change = (
-        F.when(F.col("__o").isNull(), "insert")
-        .when(F.col("__n").isNull(), "delete")
-        .when(~(F.col("old_name").eqNullSafe(F.col("new_name")) & F.col("old_sex").eqNullSafe(F.col("new_sex"))), "update")
-    )
-    return j.select("id", change.alias("change"), "old_name", "old_sex", "new_name", "new_sex").where(
-        F.col("change").isNotNull()
-    )
-
-
-def state_as_of(changes: DataFrame, before_ms: int) -> DataFrame:
-    return apply_changes(changes.where(F.col("ts_ms") < before_ms))
+    states = recognised_changes(changes).groupBy("id").agg(F.max(F.when(F.col("ts_ms") < before_ms, _change())).alias("old"), F.max(_change()).alias("new"))
+    was, is_now = F.coalesce(F.col("old.op") != "d", F.lit(False)), F.col("new.op") != "d"
+    same = F.col("old.name").eqNullSafe(F.col("new.name")) & F.col("old.sex").eqNullSafe(F.col("new.sex"))
+    change = F.when(is_now & ~was, "insert").when(was & ~is_now, "delete").when(was & is_now & ~same, "update")
+    return states.select(
+        "id", change.alias("change"),
+        *[F.when(there, F.col(f"{state}.{c}")).alias(f"{state}_{c}") for state, there in (("old", was), ("new", is_now)) for c in ("name", "sex")],
+    ).where(F.col("change").isNotNull())
+
+
+def profile_history(changes: DataFrame, part_width: int = 1 << 16) -> DataFrame:
+    """Every version of a profile with the time it was valid.
+
+    A change starts a version unless the id has a current one with the same name and sex;
+    the next version or a delete ends it.  An id's changes are taken in ``seq`` order, in
+    parts of ``part_width`` numbers, so an id with very many changes is spread over tasks.
+    """
+    order, part = [F.col("seq")], F.floor(F.col("seq") / part_width)
+    rows = with_previous(normalized_changes(changes), "id", order, part, ["op", "name", "sex"])
+    held = F.coalesce(F.col("prev_op") != "d", F.lit(False))
+    same = held & F.col("name").eqNullSafe(F.col("prev_name")) & F.col("sex").eqNullSafe(F.col("prev_sex"))
+    bounds = rows.where((F.col("op") == "d") | ~same).select(*CHANGE_COLUMNS)
+    versions = with_next(bounds, "id", order, part, ["ts_ms"]).where(F.col("op") != "d")
+    return with_position(versions, "id", order, part, name="version").select(
+        "id", "version", "name", "sex", F.col("seq").alias("start_seq"),
+        F.timestamp_millis("ts_ms").alias("valid_from"), F.timestamp_millis("next_ts_ms").alias("valid_to"),
+    )
 
 
 def compact_changes(changes: DataFrame, out_dir: str, files: int | None = None) -> DataFrame:
@@ -141,8 +140,12 @@ def apply_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_diff_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = _changes(spark, data_dir)
-    return snapshot_diff(state_as_of(changes, SNAPSHOT_CUT_MS), apply_changes(changes))
+    return snapshot_diff(_changes(spark, data_dir), SNAPSHOT_CUT_MS)
+
+
+def profile_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of all profiles, current ones without an end."""
+    return profile_history(_changes(spark, data_dir))
 
 
 def compact_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,3 +189,14 @@ READ_CHANGES_SQL = """
 SELECT DISTINCT ON (seq) seq, lower(trim(op)) AS op, id, name, sex, ts_ms, make_timestamp(ts_ms * 1000) AS event_time
 FROM profile_changes WHERE lower(trim(op)) IN ('r', 'c', 'u', 'd')
 """
+
+PROFILE_HISTORY_SQL = """
+WITH n AS (SELECT DISTINCT ON (seq) seq, lower(trim(op)) AS op, id, name, sex, ts_ms FROM profile_changes
+           WHERE lower(trim(op)) IN ('r', 'c', 'u', 'd')),
+p AS (SELECT *, lag(op) OVER w AS po, lag(name) OVER w AS pn, lag(sex) OVER w AS ps FROM n WINDOW w AS (PARTITION BY id ORDER BY seq)),
+b AS (SELECT * FROM p WHERE op = 'd' OR po IS NULL OR po = 'd' OR name IS DISTINCT FROM pn OR sex IS DISTINCT FROM ps),
+e AS (SELECT *, lead(ts_ms) OVER (PARTITION BY id ORDER BY seq) AS until FROM b)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY seq) AS version, name, sex, seq AS start_seq,
+       make_timestamp(ts_ms * 1000) AS valid_from, make_timestamp(until * 1000) AS valid_to
+FROM e WHERE op <> 'd'
+"""

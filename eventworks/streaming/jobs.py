@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventworks.plans.changes import latest_changes, read_merged
+from eventworks.plans.changes import current_state, latest_changes
 from eventworks.plans.payments import reconcile_payments
 from eventworks.plans.text import tokens
 from eventworks.plans.tracking import behavior
 from eventworks.session import use_utc, work_dir
 from eventworks.streaming.core import keyed_batches, read_latest, run_available, table_stream
+from eventworks.streaming.state import KeyedTable
 from eventworks.tables import table_path
 
 RESTARTS = 2
@@ -66,41 +67,54 @@ def running_word_count(spark: SparkSession, source: str, root: str) -> DataFrame
     return read_latest(spark, f"{root}/counts", ["word"], ["count"])
 
 
-def sensor_upsert_sink(spark: SparkSession, source: str, root: str) -> DataFrame:
-    """Latest reading per sensor merged batch by batch into a keyed target.
+def _latest_readings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sensor_id").agg(F.max("last").alias("last"), F.sum("rows").alias("rows"))
+
+
+def upsert_readings(stream: DataFrame, root: str) -> KeyedTable:
+    """Keeps one row per sensor, its latest reading, in a keyed table under ``root``.
 
-    Each batch contributes its latest row and row count per sensor; the target resolves
-    the row with the highest arrival_seq and the total count, which decides insert or
-    update.
+    A micro-batch is reduced to one row per sensor before it is merged.
     """
+    target = KeyedTable(stream.sparkSession, f"{root}/target", ["sensor_id"])
+    last = F.struct("arrival_seq", "ts", "temperature").alias("last")
 
-    def per_batch(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("sensor_id").agg(
-            F.max(F.struct("arrival_seq", "ts", "temperature")).alias("last"), F.count(F.lit(1)).alias("rows")
-        )
+    def merge(batch: DataFrame, number: int) -> None:
+        target.merge(number, _latest_readings(batch.select("sensor_id", last, F.lit(1).cast("long").alias("rows"))), _latest_readings)
+
+    run_available(stream.writeStream.foreachBatch(merge), f"{root}/checkpoint")
+    return target
 
+
+def sensor_upsert_sink(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """The latest reading of each sensor, inserted for new sensors and updated for known ones."""
     for _ in range(RESTARTS):
-        writer = table_stream(spark, source).writeStream.foreachBatch(keyed_batches(per_batch, f"{root}/target"))
-        run_available(writer, f"{root}/checkpoint")
-    merged = spark.read.parquet(f"{root}/target").groupBy("sensor_id").agg(
-        F.max("last").alias("last"), F.sum("rows").alias("rows")
-    )
-    return merged.select(
+        target = upsert_readings(table_stream(spark, source), root)
+    return target.read().select(
         "sensor_id", F.col("last.ts").alias("ts"), F.col("last.temperature").alias("temperature"),
         F.when(F.col("rows") == 1, "insert").otherwise("update").alias("up_type"),
     )
 
 
-def apply_changes_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
-    """Merges the change stream into a keyed target, batch by batch, surviving restarts."""
+def merge_profile_changes(stream: DataFrame, root: str) -> KeyedTable:
+    """Merges a change stream into a keyed table that holds the newest change of each id.
 
-    def per_batch(batch: DataFrame) -> DataFrame:
-        return latest_changes(batch)
+    Deletes stay as rows of their own, so that an older change that arrives later revives nothing.
+    """
+    target = KeyedTable(stream.sparkSession, f"{root}/target", ["id"])
+
+    def merge(batch: DataFrame, number: int) -> None:
+        target.merge(number, latest_changes(batch), latest_changes)
 
+    run_available(stream.writeStream.foreachBatch(merge), f"{root}/checkpoint")
+    return target
+
+
+def apply_changes_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """The current profile table, kept by merging the change stream batch by batch."""
     for _ in range(RESTARTS):
-        writer = table_stream(spark, source).writeStream.foreachBatch(keyed_batches(per_batch, f"{root}/target"))
-        run_available(writer, f"{root}/checkpoint")
-    return read_merged(spark, f"{root}/target")
+        target = merge_profile_changes(table_stream(spark, source), root)
+    return current_state(target.read())
 
 
 def ad_clicks_stream(spark: SparkSession, source: str, root: str) -> DataFrame:

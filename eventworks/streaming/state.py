@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Gives the table that the previous batch left under a name, or None in the first batch.
@@ -114,17 +114,23 @@ class KeyedTable:
         paths = [f"{self._files.root}/data/{version}/bucket={bucket}" for bucket, version in held.items()]
         return self.spark.read.parquet(*paths) if paths else None
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
+
+    def _touched(self, rows: DataFrame) -> list[int]:
+        return [r[0] for r in rows.select(self._bucket()).distinct().collect()]  # at most one row a bucket
+
     def merge(self, batch: int, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
         """Take in ``changes``, which have the columns of the table.
 
         ``fold`` gets the stored rows of the buckets concerned together with the changes, and
-        returns at most one row for each key.
+        returns the rows to keep, as a rule one for each key.
         """
         last, held = self._commit()
         if batch <= last:
             return
-        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
-        touched = [r[0] for r in changes.select(bucket).distinct().collect()]  # at most one row a bucket
+        bucket = self._bucket()
+        touched = self._touched(changes)
         stored = self._stored({b: held[b] for b in touched if b in held})
         rows = changes if stored is None else stored.unionByName(changes)
         self._files.write(fold(rows).withColumn("bucket", bucket).repartition("bucket"), f"data/{batch}", "bucket")
@@ -136,6 +142,11 @@ class KeyedTable:
             if b in held:
                 self._files.drop(f"data/{held[b]}/bucket={b}")
 
+    def near(self, rows: DataFrame) -> DataFrame | None:
+        """Stored rows of the buckets that the keys of ``rows`` fall into."""
+        held = self._commit()[1]
+        return self._stored({b: held[b] for b in self._touched(rows) if b in held})
+
     def read(self) -> DataFrame | None:
         """All rows, or None before the first row was merged."""
         return self._stored(self._commit()[1])

@@ -95,6 +95,7 @@ CASES = [
     (credit.loan_folds_query, credit.LOAN_FOLDS_SQL),
     (changes.apply_changes_query, changes.APPLY_CHANGES_SQL),
     (changes.snapshot_diff_query, changes.SNAPSHOT_DIFF_SQL),
+    (changes.profile_history_query, changes.PROFILE_HISTORY_SQL),
     (changes.compact_changes_query, changes.COMPACT_CHANGES_SQL),
     (changes.read_changes_query, changes.READ_CHANGES_SQL),
     (cells.changes_to_cells_query, cells.CHANGES_TO_CELLS_SQL),
