@@ -112,7 +112,11 @@ def running_best_row(readings: DataFrame, part_width: int = DEFAULT_PART_WIDTH)
 
 def count_window(readings: DataFrame, size: int = 5, part_width: int = DEFAULT_PART_WIDTH) -> DataFrame:
     """Minimum reading of each full block of ``size`` consecutive arrivals per sensor."""
-    numbered = with_position(_valid(readings), "sensor_id", [F.col("arrival_seq")], _seq_part(part_width), name="n")
+    return full_blocks(with_position(_valid(readings), "sensor_id", [F.col("arrival_seq")], _seq_part(part_width), name="n"), size)
+
+
+def full_blocks(numbered: DataFrame, size: int) -> DataFrame:
+    """Minimum reading of each full block, of readings with their number ``n`` in their sensor."""
     blocks = numbered.groupBy("sensor_id", F.floor((F.col("n") - 1) / size).cast("bigint").alias("block")).agg(
         F.count(F.lit(1)).alias("__rows"),
         F.min(F.struct("temperature", "arrival_seq", "ts")).alias("__min"),
@@ -132,16 +136,22 @@ def sliding_count_window(
     work is a plain grouped aggregate with a bounded fan-out.  With ``slide`` above
     ``size``, rows between two windows are in none.
     """
-    numbered = with_position(_valid(readings), "sensor_id", [F.col("arrival_seq")], _seq_part(part_width), name="p")
+    numbered = with_position(_valid(readings), "sensor_id", [F.col("arrival_seq")], _seq_part(part_width), name="n")
+    return sliding_blocks(numbered, size, slide)
+
+
+def sliding_blocks(numbered: DataFrame, size: int, slide: int, fires: Column | None = None) -> DataFrame:
+    """Minimum of the last ``size`` readings at each ``slide``-th one, of those that ``fires`` selects."""
+    numbered = numbered.withColumnRenamed("n", "p").withColumn("__fires", F.lit(True) if fires is None else fires)
     first_end = (F.ceil(F.col("p") / slide) * slide).cast("bigint")
     last_end = F.greatest(first_end, (F.col("p") + size - 1).cast("bigint"))
     ends = F.sequence(first_end, last_end, F.lit(slide).cast("bigint"))
     fanned = numbered.select(
-        "sensor_id", "p", "temperature", "arrival_seq",
+        "sensor_id", "p", "temperature", "arrival_seq", "__fires",
         F.explode(F.filter(ends, lambda e: e <= F.col("p") + size - 1)).alias("n"),
     )
     grouped = fanned.groupBy("sensor_id", "n").agg(
-        F.bool_or(F.col("p") == F.col("n")).alias("__exists"),
+        F.bool_or((F.col("p") == F.col("n")) & F.col("__fires")).alias("__exists"),
         F.min(F.struct("temperature", "arrival_seq")).alias("__min"),
     )
     return grouped.where("__exists").select(
@@ -321,6 +331,12 @@ def rising_alarm(readings: DataFrame, hold_seconds: int = 3600) -> DataFrame:
     start times), so the reading current at the alarm is a grouped maximum per segment:
     no reading is ever paired with another.
     """
+    # The table maximum is one row, broadcast to every task.
+    return rises(readings, hold_seconds).crossJoin(F.broadcast(_table_max_ts(readings))).where(F.col("__max_ts") >= F.col("alarm_ts")).drop("__max_ts")
+
+
+def rises(readings: DataFrame, hold_seconds: int) -> DataFrame:
+    """Alarms of ``rising_alarm``, also those whose time the table has not reached yet."""
     valid = _valid(readings)
     order = [F.col("ts"), F.col("arrival_seq")]
     prev = with_previous(valid, "sensor_id", order, _day_part(), ["temperature"], prefix="prev_")
@@ -333,11 +349,8 @@ def rising_alarm(readings: DataFrame, hold_seconds: int = 3600) -> DataFrame:
     )
     nxt = with_next(segments, "sensor_id", [F.col("start_ts")], _day_part("start_ts"), ["start_ts"], prefix="next_")
     alarm_ts = F.col("start_ts") + F.lit(hold_seconds)
-    # The table maximum is one row, broadcast to every task.
-    return (
-        nxt.crossJoin(F.broadcast(_table_max_ts(readings)))
-        .where((F.col("next_start_ts").isNull() | (F.col("next_start_ts") > alarm_ts)) & (F.col("__max_ts") >= alarm_ts))
-        .select("sensor_id", "start_ts", alarm_ts.alias("alarm_ts"), F.col("__current.temperature").alias("temperature"))
+    return nxt.where(F.col("next_start_ts").isNull() | (F.col("next_start_ts") > alarm_ts)).select(
+        "sensor_id", "start_ts", alarm_ts.alias("alarm_ts"), F.col("__current.temperature").alias("temperature")
     )
 
 

@@ -7,6 +7,8 @@ micro-batches, so neither their size nor a restart changes a result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from eventworks.tables import table_path
 RESTARTS = 2
 
 
-def _union(new: DataFrame, old: DataFrame | None) -> DataFrame:
+def joined(new: DataFrame, old: DataFrame | None) -> DataFrame:
+    """New rows and those carried from the batch before, if there was one."""
     return new if old is None else new.unionByName(old)
 
 
@@ -34,18 +37,19 @@ def _summed() -> list[Column]:
     return [fn(name).alias(name) for name, fn in _SUMS.items()]
 
 
-def merge_sessions(spans: DataFrame, gap: int) -> DataFrame:
-    """Joins a sensor's spans (``first`` to ``last``, with their sums) that are at most ``gap`` apart.
+def merge_spans(spans: DataFrame, gap: int, sums: dict[str, Callable[[str], Column]] = _SUMS) -> DataFrame:
+    """Joins a sensor's spans (``first`` to ``last``, with their ``sums``) that are at most ``gap`` apart.
 
     Spans are single readings or sessions found earlier.  A sensor is worked on in parts of a
     day, so a busy one is spread over many tasks.
     """
-    spans = spans.groupBy("sensor_id", "first").agg(F.max("last").alias("last"), *_summed())
+    summed = [fn(name).alias(name) for name, fn in sums.items()]
+    spans = spans.groupBy("sensor_id", "first").agg(F.max("last").alias("last"), *summed)
     order, day = [F.col("first")], F.floor(F.col("first") / DAY)
     reached = with_running(spans, "sensor_id", order, day, "last", aggs=("max",), suffix="_last", include_current=False)
     opens = (F.col("max_last").isNull() | (F.col("first") - F.col("max_last") > gap)).cast("int")
     numbered = with_running(reached.withColumn("opens", opens), "sensor_id", order, day, "opens", aggs=("sum",), suffix="_session")
-    return numbered.groupBy("sensor_id", "sum_session").agg(F.min("first").alias("first"), F.max("last").alias("last"), *_summed()).drop("sum_session")
+    return numbered.groupBy("sensor_id", "sum_session").agg(F.min("first").alias("first"), F.max("last").alias("last"), *summed).drop("sum_session")
 
 
 def window_step(size: int, slide: int, gap: int, delay: int, lateness: int):
@@ -72,13 +76,13 @@ def window_step(size: int, slide: int, gap: int, delay: int, lateness: int):
         panes = readings.groupBy("sensor_id", pane.alias("pane"), first_end.alias("first_end")).agg(*one).where(F.col("first_end") <= F.col("pane") + size)
         ends = F.explode(F.sequence(F.col("first_end"), F.col("pane") + size, F.lit(slide).cast("long")))
         dealt = panes.select("sensor_id", ends.alias("end"), *_SUMS)
-        windows = _union(dealt, before("open_windows")).groupBy("sensor_id", "end").agg(*_summed())
+        windows = joined(dealt, before("open_windows")).groupBy("sensor_id", "end").agg(*_summed())
 
         # A session's reading counts as its own window; the sessions of earlier batches go on
         # as long as a reading that still counts could reach them.
         counted = readings.where(F.col("passed").isNull() | (F.col("passed") < F.col("ts") + gap))
         spans = counted.groupBy("sensor_id", F.col("ts").alias("first")).agg(F.max("ts").alias("last"), *one)
-        sessions = merge_sessions(_union(spans, before("open_sessions")), gap)
+        sessions = merge_spans(joined(spans, before("open_sessions")), gap)
 
         done = F.coalesce(F.col("end") <= closed_before, F.lit(False))
         over = F.coalesce(F.col("last") + 2 * gap <= closed_before, F.lit(False))
@@ -142,7 +146,7 @@ def board_step(n: int, size: int, slide: int):
         grouped = views.groupBy("item_id", pane.alias("pane"), first_end.alias("first_end")).agg(F.count(F.lit(1)).alias("views"))
         ends = F.explode(F.sequence(F.col("first_end"), F.col("pane") + size, F.lit(slide).cast("long")))
         dealt = grouped.where(F.col("first_end") <= F.col("pane") + size).select("item_id", ends.alias("end"), "views")
-        counts = _union(dealt, before("open_counts")).groupBy("end", "item_id").agg(F.sum("views").alias("views"))
+        counts = joined(dealt, before("open_counts")).groupBy("end", "item_id").agg(F.sum("views").alias("views"))
         # A window is over once something arrives after its end.
         over = F.coalesce(F.col("end") * 1_000_000 < F.lit(newest).cast("long"), F.lit(False))
         return {

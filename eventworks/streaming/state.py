@@ -11,12 +11,19 @@ from the same state and replaces its own output, so nothing is lost or counted t
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Gives the table that the previous batch left under a name, or None in the first batch.
-Before = Callable[[str], DataFrame | None]
+
+class Before(Protocol):
+    """Gives the table that the previous batch left under a name, or None in the first batch.
+
+    With ``every``, what all batches so far have left there.
+    """
+
+    def __call__(self, name: str, every: bool = False) -> DataFrame | None: ...
 
 
 class _Folders:
@@ -62,8 +69,12 @@ def carrying(
         files = folders[0] if folders else _Folders(spark, root)
         folders[:] = [files]
 
-        def before(name: str) -> DataFrame | None:
-            return spark.read.parquet(f"{files.root}/{name}/batch={number - 1}") if number else None
+        def before(name: str, every: bool = False) -> DataFrame | None:
+            if not number:
+                return None
+            if every:
+                return spark.read.parquet(f"{files.root}/{name}").where(F.col("batch") < number).drop("batch")
+            return spark.read.parquet(f"{files.root}/{name}/batch={number - 1}")
 
         batch = batch.persist()
         try:

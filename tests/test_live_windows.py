@@ -55,5 +55,5 @@ def test_boards_in_pieces_are_published_once(spark, sf_small, tmp_path):
 def test_sessions_merge_across_earlier_ones(spark):
     spans = [("s", 0, 10), ("s", 25, 25), ("s", 14, 40), ("s", 52, 60), ("s", 52, 53), ("t", 5, 5), (None, 1, 1), (None, 12, 12)]
     rows = spark.createDataFrame([(*s, 1, 1.0, 2.0, 3.0) for s in spans], "sensor_id string, first long, last long, readings long, min_temperature double, max_temperature double, total double")
-    got = {(r["sensor_id"], r["first"], r["last"], r["readings"]) for r in live.merge_sessions(rows, 10).collect()}
+    got = {(r["sensor_id"], r["first"], r["last"], r["readings"]) for r in live.merge_spans(rows, 10).collect()}
     assert got == {("s", 0, 40, 3), ("s", 52, 60, 2), ("t", 5, 5, 1), (None, 1, 1, 1), (None, 12, 12, 1)}
