@@ -23,6 +23,7 @@ from eventworks.operators.ordered import with_next, with_position, with_running
 from eventworks.operators.positions import range_part
 from eventworks.operators.relational import hash_sample
 from eventworks.session import use_utc, work_dir
+from eventworks.sources.files import write_counts
 from eventworks.tables import read_table
 
 ACTION_COLUMNS = [
@@ -304,6 +305,7 @@ def action_log_ingest(actions: DataFrame, out_dir: str) -> tuple[DataFrame, dict
     quarantined = spark.read.parquet(f"{out_dir}/quarantine").count()
     clean = spark.read.parquet(f"{out_dir}/actions")
     counts = {"valid": clean.count(), "quarantined": quarantined}
+    write_counts(spark, f"{out_dir}/counts", counts)
     return clean.select(
         "action_date", "user_id", "session_id", "page_id", "action_time", "search_keyword",
         "click_category_id", "click_product_id", "order_category_ids", "order_product_ids",

@@ -202,6 +202,12 @@ def write_feature_partition(features: DataFrame, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir)
 
 
+def refresh_feature_table(features: DataFrame, table_dir: str) -> DataFrame:
+    """Replaces the credit features in a table that other sources share; returns them as stored."""
+    table = write_feature_partition(features, table_dir)
+    return table.where(F.col("data_src") == DATA_SOURCE).select(*KEYS, "var_data", "var_type", "update_time", "data_src")
+
+
 def loan_folds(loans: DataFrame, k: int = 5) -> DataFrame:
     """k consecutive, disjoint folds in numeric id order: fold = floor(p * k / N)."""
     numbered = loans.select("id", loan_number().alias("id_num"))
@@ -247,8 +253,7 @@ def credit_feature_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "loans"), _t(spark, data_dir, "loan_contacts"), _t(spark, data_dir, "repay_plans"),
         _t(spark, data_dir, "repay_fees"), _t(spark, data_dir, "fee_config"),
     )
-    table = write_feature_partition(features, work_dir(spark, "credit_features"))
-    return table.where(F.col("data_src") == DATA_SOURCE).select(*KEYS, "var_data", "var_type", "update_time", "data_src")
+    return refresh_feature_table(features, work_dir(spark, "credit_features"))
 
 
 def loan_folds_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,3 +316,20 @@ WHERE x.paid_id IS NOT NULL OR x.set_id IS NOT NULL GROUP BY 1, 2
 LOAN_FOLDS_SQL = """
 SELECT id, CAST(floor((row_number() OVER (ORDER BY TRY_CAST(id AS DECIMAL(38,0)), id) - 1) * 5 / count(*) OVER ()) AS INTEGER) AS fold FROM loans
 """
+
+
+def _long_sql(table: str, columns: list[str]) -> str:
+    one = "SELECT cust_mobile, cust_no, {value} AS var_data, '{name}' AS var_type FROM {table} WHERE {column} IS NOT NULL"
+    flag = "CASE WHEN overdue THEN '是' ELSE '否' END"
+    return "\nUNION ALL ".join(one.format(value=flag if c == "overdue" else f"CAST({c} AS VARCHAR)", name=FEATURE_NAMES[c], table=table, column=c) for c in columns)
+
+
+#: The features as long rows, without the time of the run.
+CREDIT_FEATURES_SQL = f"""
+WITH a AS ({LOAN_STATUS_FEATURES_SQL}), b AS ({OVERDUE_WINDOW_FEATURES_SQL}),
+c AS ({LAST_LOAN_BY_CONTACT_SQL}), d AS ({LAST_LOAN_BY_CUSTOMER_SQL})
+{_long_sql("a", list(FEATURE_NAMES)[:4])}
+UNION ALL {_long_sql("b", list(FEATURE_NAMES)[4:10])}
+UNION ALL {_long_sql("c", list(FEATURE_NAMES)[10:13])}
+UNION ALL {_long_sql("d", list(FEATURE_NAMES)[13:])}
+"""

@@ -18,6 +18,8 @@ from eventworks.session import checkpoint_root, use_utc
 from eventworks.tables import read_table
 
 CHECKPOINT_EVERY = 5
+#: Edges of one vertex that a task joins together.
+EDGES_A_SLOT = 100_000
 
 
 def _cut(df: DataFrame, step: int) -> DataFrame:
@@ -27,6 +29,24 @@ def _cut(df: DataFrame, step: int) -> DataFrame:
     return df
 
 
+def spread_edges(edges: DataFrame, vertices: DataFrame, most: int = EDGES_A_SLOT) -> tuple[DataFrame, DataFrame]:
+    """Deals the edges of each vertex to slots of about ``most``, so that no task gets a hub's edges all at once.
+
+    Edges get the column ``slot``; vertices get ``slots``, the number of theirs.  ``edges``
+    holds one row for each ``src`` and ``dst``.
+    """
+    slots = edges.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("slots"))
+    dealt = edges.join(slots, "src").withColumn("slot", F.pmod(F.xxhash64("dst"), F.col("slots")).cast("int")).drop("slots")
+    counted = vertices.join(slots.withColumnRenamed("src", "vertex"), "vertex", "left").withColumn("slots", F.coalesce("slots", F.lit(1)))
+    return dealt.repartition("src", "slot").cache(), counted.cache()
+
+
+def along_edges(values: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each vertex's row of ``values`` (with ``slots``) joined to all of its edges."""
+    sent = values.withColumnRenamed("vertex", "src").withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("slots") - 1))).drop("slots")
+    return sent.join(edges, ["src", "slot"])
+
+
 def pagerank(edges: DataFrame, vertices: DataFrame, supersteps: int = 30, damping: float = 0.85) -> DataFrame:
     """PageRank with a fixed number of supersteps (step 0 initialises to 1/N).
 
@@ -43,19 +63,19 @@ def pagerank(edges: DataFrame, vertices: DataFrame, supersteps: int = 30, dampin
         .join(out_deg, "src")
         .select("src", "dst", (F.col("mult") / F.col("out")).alias("w"))
     )
-    weighted = weighted.repartition("src").cache()
-    ranks = v.select("vertex", F.lit(1.0 / n).alias("rank"))
+    weighted, v = spread_edges(weighted, v)
+    ranks = v.select("vertex", "slots", F.lit(1.0 / n).alias("rank"))
     for step in range(1, supersteps):
         contrib = (
-            weighted.join(ranks.withColumnRenamed("vertex", "src"), "src")
+            along_edges(ranks, weighted)
             .groupBy(F.col("dst").alias("vertex"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
         )
         ranks = v.join(contrib, "vertex", "left").select(
-            "vertex", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")
+            "vertex", "slots", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")
         )
         ranks = _cut(ranks, step)
-    return ranks
+    return ranks.drop("slots")
 
 
 def top_ranked_vertices(
@@ -75,17 +95,18 @@ def top_ranked_vertices(
     out_deg = sub.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = sub.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).join(out_deg, "src").select(
         "src", "dst", (F.col("mult") / F.col("out")).alias("w")
-    ).repartition("src").cache()
-    ranks = v.select("vertex", F.lit(1.0).alias("rank"))
+    )
+    weighted, v = spread_edges(weighted, v)
+    ranks = v.select("vertex", "slots", F.lit(1.0).alias("rank"))
     for step in range(1, max_steps + 1):
-        contrib = weighted.join(ranks.withColumnRenamed("vertex", "src"), "src").groupBy(
+        contrib = along_edges(ranks, weighted).groupBy(
             F.col("dst").alias("vertex")
         ).agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
         new = v.join(contrib, "vertex", "left").select(
-            "vertex", (F.lit(1 - damping) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")
+            "vertex", "slots", (F.lit(1 - damping) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")
         )
         new = _cut(new, step) if step % CHECKPOINT_EVERY == 0 else new.cache()
-        moved = new.join(ranks.withColumnRenamed("rank", "old"), "vertex").agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        moved = new.join(ranks.select("vertex", F.col("rank").alias("old")), "vertex").agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         # The new ranks are materialised now, so the previous step's copy can go.
         ranks.unpersist()
         ranks = new
@@ -105,31 +126,30 @@ def shortest_paths(edges: DataFrame, vertices: DataFrame, source: int, max_steps
     just improved and keeps the minimum per vertex, until a step improves nothing.  With
     positive weights this ends after at most |V| steps.
     """
-    lightest = edges.groupBy("src", "dst").agg(F.min("weight").alias("w")).repartition("src").cache()
-    dist = vertices.select("vertex").withColumn("d", F.when(F.col("vertex") == source, F.lit(0)).cast("bigint"))
+    lightest, v = spread_edges(edges.groupBy("src", "dst").agg(F.min("weight").alias("w")), vertices.select("vertex"))
+    dist = v.withColumn("d", F.when(F.col("vertex") == source, F.lit(0)).cast("bigint"))
     frontier = dist.where(F.col("d").isNotNull())
     previous = None
     step = 0
     while True:
         step += 1
         cand = (
-            frontier.select(F.col("vertex").alias("src"), "d")
-            .join(lightest, "src")
+            along_edges(frontier.select("vertex", "slots", "d"), lightest)
             .groupBy(F.col("dst").alias("vertex"))
             .agg(F.min(F.col("d") + F.col("w")).alias("cand"))
         )
         joined = dist.join(cand, "vertex", "left")
         improved_flag = F.col("cand").isNotNull() & (F.col("d").isNull() | (F.col("cand") < F.col("d")))
-        new_dist = joined.select("vertex", F.when(improved_flag, F.col("cand")).otherwise(F.col("d")).alias("d"), improved_flag.alias("__imp"))
+        new_dist = joined.select("vertex", "slots", F.when(improved_flag, F.col("cand")).otherwise(F.col("d")).alias("d"), improved_flag.alias("__imp"))
         new_dist = _cut(new_dist, step) if step % CHECKPOINT_EVERY == 0 else new_dist.cache()
-        frontier = new_dist.where("__imp").select("vertex", "d")
+        frontier = new_dist.where("__imp").select("vertex", "slots", "d")
         # Counting the improved vertices scans (and so materialises) the whole new table.
         done = new_dist.where("__imp").count() == 0
         # The new distances are materialised now, so the previous step's copy can go.
         if previous is not None:
             previous.unpersist()
         previous = new_dist
-        dist = new_dist.select("vertex", "d")
+        dist = new_dist.select("vertex", "slots", "d")
         if done or (max_steps is not None and step >= max_steps):
             break
     return dist.select("vertex", F.col("d").alias("distance"))

@@ -531,10 +531,6 @@ def rising_alarm_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return rising_alarm(_readings(spark, data_dir))
 
 
-def latest_value_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_value_records(_readings(spark, data_dir))
-
-
 def document_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_documents(_readings(spark, data_dir))
 
@@ -674,9 +670,3 @@ SELECT f.sensor_id, f.start_ts, f.alarm_ts,
    WHERE r.sensor_id = f.sensor_id AND r.ts <= f.alarm_ts AND r.temperature IS NOT NULL) AS temperature
 FROM f
 """
-
-LATEST_VALUE_SINK_SQL = """
-SELECT 'sensor_temp' AS name, sensor_id AS field,
-       CAST(max({'s': arrival_seq, 't': temperature}).t AS VARCHAR) AS value
-FROM sensor_readings GROUP BY sensor_id
-"""

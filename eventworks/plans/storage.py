@@ -9,16 +9,15 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventworks.plans.sensors import latest_value_records, sensor_documents
 from eventworks.session import use_utc, work_dir
 from eventworks.sources.catalog import insert_by_position, manage_table_script, overwrite_partitions
-from eventworks.sources.external import topic_records
 from eventworks.sources.files import (
     read_object_file,
     read_sequence_file,
     read_text,
     sql_on_files,
     write_columnar,
+    write_counts,
     write_delimited,
     write_object_file,
     write_routed,
@@ -112,12 +111,13 @@ def insert_partitions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return insert_partitions(_t(spark, data_dir, "user_actions"), work_dir(spark, "actions_by_day"))
 
 
-def copy_table_cast(df: DataFrame, mapping: list[tuple[int, str, str]], target: str) -> tuple[DataFrame, Observation]:
+def copy_table_cast(df: DataFrame, mapping: list[tuple[int, str, str]], root: str) -> DataFrame:
     """Copies columns by 1-based position into typed target columns.
 
     A value casts when its trimmed text parses as the target type (timestamps as
     yyyy-MM-dd HH:mm:ss); a row with any non-NULL value that does not cast is dirty, is not
-    copied, and is counted in the returned observation (``dirty``).
+    copied.  The copy lands in ``<root>/table``, the numbers of copied and dirty rows in
+    ``<root>/counts``.
     """
     cols = df.columns
     casts, bad = [], None
@@ -135,28 +135,15 @@ def copy_table_cast(df: DataFrame, mapping: list[tuple[int, str, str]], target:
         bad = fails if bad is None else bad | fails
     typed = df.select(*casts, bad.alias("__dirty"))
     seen = Observation("dirty_records")
-    typed = typed.observe(seen, F.count_if("__dirty").alias("dirty"))
-    typed.where(~F.col("__dirty")).drop("__dirty").write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target), seen
+    typed = typed.observe(seen, F.count_if(~F.col("__dirty")).alias("copied"), F.count_if("__dirty").alias("dirty"))
+    typed.where(~F.col("__dirty")).drop("__dirty").write.mode("overwrite").parquet(f"{root}/table")
+    write_counts(df.sparkSession, f"{root}/counts", seen.get)
+    return df.sparkSession.read.parquet(f"{root}/table")
 
 
 def copy_table_cast_query(spark: SparkSession, data_dir: str) -> DataFrame:
     mapping = [(1, "loan_id", "bigint"), (2, "cust_id", "bigint"), (4, "paid_at", "timestamp"), (8, "amount", "double")]
-    copied, _ = copy_table_cast(_t(spark, data_dir, "loans"), mapping, work_dir(spark, "loan_copy_cast"))
-    return copied
-
-
-def write_topic_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = _t(spark, data_dir, "order_log").select("order_id", "event_type", "tx_id", "ts")
-    return topic_records(orders, "order_events", "order_id", partitions=4, partition_by="order_id")
-
-
-def document_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor_documents(_t(spark, data_dir, "sensor_readings"))
-
-
-def latest_value_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_value_records(_t(spark, data_dir, "sensor_readings"))
+    return copy_table_cast(_t(spark, data_dir, "loans"), mapping, work_dir(spark, "loan_copy_cast"))
 
 
 # ---------------------------------------------------------------------------- reference SQL (DuckDB)
@@ -193,18 +180,6 @@ WHERE NOT ((id IS NOT NULL AND loan_id IS NULL) OR (cust_id IS NOT NULL AND c2 I
         OR (payment_time IS NOT NULL AND paid_at IS NULL) OR (loan_amt IS NOT NULL AND amount IS NULL))
 """
 
-WRITE_TOPIC_SQL = """
-SELECT 'order_events' AS topic, CAST(order_id AS VARCHAR) AS key,
-  json_object('order_id', order_id, 'event_type', event_type, 'tx_id', tx_id, 'ts', ts)::VARCHAR AS value,
-  CAST(order_id % 4 AS INTEGER) AS partition FROM order_log
-"""
-
-DOCUMENT_SINK_SQL = """
-SELECT 'sensor' AS index, CAST(arrival_seq AS VARCHAR) AS doc_id,
-  json_object('id', sensor_id, 'ts', CAST(ts AS VARCHAR), 'temperature', CAST(temperature AS VARCHAR))::VARCHAR AS source
-FROM sensor_readings
-"""
-
 # A field as delimited text: NULL marker, or quoted when it holds the separator, a quote or a line break.
 _FIELD_SQL = (
     "CASE WHEN {v} IS NULL THEN 'NULL' "

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventworks.functions.text import as_bigint, as_int, is_integer_text, space_fields
 from eventworks.operators.ordered import with_position
 from eventworks.session import use_utc, work_dir
+from eventworks.sources.files import write_counts
 from eventworks.tables import read_table
 
 WEB_PREFIX = "/landing/web/"
@@ -54,16 +55,18 @@ def landing_file_scan(lines: DataFrame, glob: str = "/landing/web/*/*.access.log
 # ---------------------------------------------------------------------------- access logs
 
 
-def filter_short_logs(lines: DataFrame, min_fields: int = 12) -> tuple[DataFrame, Observation]:
+def filter_short_logs(lines: DataFrame, out_dir: str, min_fields: int = 12) -> DataFrame:
     """Access-log lines with at least ``min_fields`` single-space fields.
 
-    The returned observation holds ``kept`` and ``dropped`` once the result has run; both
-    are gathered in the same pass that filters the lines.
+    They are written to ``<out_dir>/lines``, and the numbers of kept and dropped lines,
+    gathered in the same pass, to ``<out_dir>/counts``.
     """
     web = lines.where(under(WEB_PREFIX)).withColumn("__ok", F.size(space_fields("line")) >= min_fields)
     seen = Observation("short_log_counts")
     web = web.observe(seen, F.count_if(F.col("__ok")).alias("kept"), F.count_if(~F.col("__ok")).alias("dropped"))
-    return web.where("__ok").select("file_path", "line_no", "line"), seen
+    web.where("__ok").select("file_path", "line_no", "line").write.mode("overwrite").parquet(f"{out_dir}/lines")
+    write_counts(lines.sparkSession, f"{out_dir}/counts", seen.get)
+    return lines.sparkSession.read.parquet(f"{out_dir}/lines")
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
@@ -95,20 +98,18 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_access_log(lines: DataFrame, out_dir: str | None = None) -> tuple[DataFrame, Observation]:
-    """Parses access-log lines; writes the valid ones to ``out_dir`` when given.
+def clean_access_log(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parses access-log lines and writes them once, valid ones apart from invalid ones.
 
-    The observation reports ``valid`` and ``invalid`` counts from the same pass.
+    The cleaned output is ``<out_dir>/lines/valid=true``.  The numbers of both kinds, gathered
+    in the same pass, land in ``<out_dir>/counts``.
     """
     parsed = parse_access_log(lines.where(under(WEB_PREFIX)))
     seen = Observation("access_log_counts")
     parsed = parsed.observe(seen, F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("invalid"))
-    if out_dir is not None:
-        parsed.write.mode("overwrite").parquet(out_dir + "/all")
-        spark = lines.sparkSession
-        parsed = spark.read.parquet(out_dir + "/all")
-        parsed.where("valid").write.mode("overwrite").parquet(out_dir + "/cleaned")
-    return parsed, seen
+    parsed.write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/lines")
+    write_counts(lines.sparkSession, f"{out_dir}/counts", seen.get)
+    return lines.sparkSession.read.schema(parsed.schema).parquet(f"{out_dir}/lines").select(parsed.columns)
 
 
 def _time_token(t: Column) -> Column:
@@ -333,13 +334,11 @@ def landing_file_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_short_logs_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept, _ = filter_short_logs(_lines(spark, data_dir))
-    return kept
+    return filter_short_logs(_lines(spark, data_dir), work_dir(spark, "short_logs"))
 
 
 def clean_access_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed, _ = clean_access_log(_lines(spark, data_dir), work_dir(spark, "clean_access_log"))
-    return parsed
+    return clean_access_log(_lines(spark, data_dir), work_dir(spark, "clean_access_log"))
 
 
 def log_urls_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventworks.operators.ordered import with_position
 from eventworks.plans.changes import current_state, latest_changes
 from eventworks.plans.payments import reconcile_payments
 from eventworks.plans.text import tokens
 from eventworks.plans.tracking import behavior
 from eventworks.session import use_utc, work_dir
+from eventworks.sources.files import relative_path
 from eventworks.streaming.core import keyed_batches, read_latest, run_available, table_stream
 from eventworks.streaming.state import KeyedTable
 from eventworks.tables import table_path
@@ -219,21 +221,29 @@ def windowed_keyword_stream(stream: DataFrame, size: str = "10 seconds", slide:
 
 
 def landing_lines(stream: DataFrame, root: str) -> DataFrame:
-    """Lines of whole-text file rows with their original path (relative to ``root``) and
-    1-based line number; files ending in ``.tmp`` (still being written) are skipped."""
-    from eventworks.sources.files import _relative
+    """Lines of a text stream with the path of their file below ``root``.
 
-    path = _relative(F.col("_metadata.file_path"), root)
-    files = stream.select(path.alias("file_path"), "value").where(~F.col("file_path").endswith(".tmp"))
-    parts = files.select("file_path", F.posexplode(F.split("value", "\n", -1)).alias("i", "line"), F.size(F.split("value", "\n", -1)).alias("k"))
-    # Every line ends with a line feed, so the piece after the last one is empty and dropped.
-    return parts.where(F.col("i") < F.col("k") - 1).select("file_path", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+    ``block`` is where the part of the file begins that one task reads.  Files ending in
+    ``.tmp`` (still being written) are skipped.
+    """
+    path = relative_path(F.col("_metadata.file_path"), root)
+    lines = stream.select(path.alias("file_path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+    return lines.where(~F.col("file_path").endswith(".tmp"))
 
 
 def ingest_landing_files(spark: SparkSession, src_dir: str, table_dir: str, checkpoint: str) -> None:
-    """Takes each new file under ``src_dir`` once and appends its lines to a table."""
-    stream = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(src_dir)
-    run_available(landing_lines(stream, src_dir).writeStream.format("parquet").option("path", table_dir), checkpoint)
+    """Takes each new file under ``src_dir`` once and appends its numbered lines to a table.
+
+    A large file is read in parts by many tasks; its lines are numbered across them.
+    """
+
+    def numbered(batch: DataFrame) -> DataFrame:
+        # A task reads its part of a file from top to bottom.
+        order = [F.col("block"), F.col("at")]
+        return with_position(batch.withColumn("at", F.monotonically_increasing_id()), "file_path", order, F.col("block"), name="line_no").select("file_path", "line_no", "line")
+
+    stream = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(src_dir)
+    run_available(landing_lines(stream, src_dir).writeStream.foreachBatch(keyed_batches(numbered, table_dir)), checkpoint)
 
 
 # ---------------------------------------------------------------------------- runners

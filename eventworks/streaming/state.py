@@ -26,7 +26,7 @@ class Before(Protocol):
     def __call__(self, name: str, every: bool = False) -> DataFrame | None: ...
 
 
-class _Folders:
+class Folders:
     """Files seen through Spark's file system, so that any shared storage will do."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -62,11 +62,11 @@ def carrying(
     Every returned table lands in ``<root>/<name>/batch=<number>``.  Those named in
     ``carried`` matter only to the next batch, which may drop the one before last.
     """
-    folders: list[_Folders] = []
+    folders: list[Folders] = []
 
     def handle(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        files = folders[0] if folders else _Folders(spark, root)
+        files = folders[0] if folders else Folders(spark, root)
         folders[:] = [files]
 
         def before(name: str, every: bool = False) -> DataFrame | None:
@@ -95,7 +95,7 @@ def written(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def last_carried(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` as the latest batch left it."""
-    batches = [int(b.partition("=")[2]) for b in _Folders(spark, root).names(name) if b.startswith("batch=")]
+    batches = [int(b.partition("=")[2]) for b in Folders(spark, root).names(name) if b.startswith("batch=")]
     return spark.read.parquet(f"{root}/{name}/batch={max(batches)}")
 
 
@@ -109,7 +109,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], buckets: int = 64) -> None:
         self.spark, self.key, self.buckets = spark, list(key), buckets
-        self._files = _Folders(spark, root)
+        self._files = Folders(spark, root)
 
     def _commit(self) -> tuple[int, dict[int, int]]:
         """Number of the last merged batch (-1: none) and the version of each filled bucket."""

@@ -106,3 +106,26 @@ def test_kmeans_model_round_trip(spark, sf_small):
     got = cluster.kmeans_model_query(spark, sf_small).collect()
     assert len(got) > 0
     assert {r["cluster"] for r in got} <= {0, 1}
+
+
+def test_a_hub_is_spread_over_tasks(spark, monkeypatch):
+    star = spark.range(1, 2001).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"), F.lit(3).alias("weight"))
+    vertices = spark.range(2001).withColumnRenamed("id", "vertex")
+    edges, counted = graph.spread_edges(star, vertices, most=100)
+    assert edges.groupBy("slot").count().agg(F.max("count")).first()[0] < 200
+    held = edges.groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) > 4 and counted.where("vertex = 0").first()["slots"] == 20
+    whole = {job: run(star, vertices) for job, run in _hub_jobs().items()}
+    monkeypatch.setattr(graph.spread_edges, "__defaults__", (100,))
+    assert {job: run(star, vertices) for job, run in _hub_jobs().items()} == whole
+
+
+def _hub_jobs():
+    def rounded(df):
+        return sorted((r[0], round(r[1], 9)) for r in df.collect())
+
+    return {
+        "ranks": lambda e, v: rounded(graph.pagerank(e, v, supersteps=4)),
+        "top": lambda e, v: rounded(graph.top_ranked_vertices(e, v, k=3)),
+        "paths": lambda e, v: rounded(graph.shortest_paths(e, v, 0)),
+    }

@@ -19,6 +19,7 @@ from eventworks.plans import (
     udx,
     weblogs,
 )
+from eventworks.streaming import delivery
 from tests.oracle import assert_same, duckdb_result
 
 CASES = [
@@ -65,7 +66,7 @@ CASES = [
     (sensors.sensor_sessions_query, sensors.SENSOR_SESSIONS_SQL),
     (sensors.daily_peak_sum_query, sensors.DAILY_PEAK_SUM_SQL),
     (sensors.window_readings_query, sensors.WINDOW_READINGS_SQL),
-    (sensors.latest_value_sink_query, sensors.LATEST_VALUE_SINK_SQL),
+    (delivery.latest_value_sink_query, delivery.LATEST_VALUE_SINK_SQL),
     (tracking.page_views_query, tracking.PAGE_VIEWS_SQL),
     (tracking.unique_visitors_query, tracking.UNIQUE_VISITORS_SQL),
     (tracking.hot_items_query, tracking.HOT_ITEMS_SQL),
@@ -110,8 +111,8 @@ CASES = [
     (storage.manage_table_query, storage.MANAGE_TABLE_SQL),
     (storage.insert_partitions_query, storage.INSERT_PARTITIONS_SQL),
     (storage.copy_table_cast_query, storage.COPY_TABLE_CAST_SQL),
-    (storage.write_topic_query, storage.WRITE_TOPIC_SQL),
-    (storage.document_sink_query, storage.DOCUMENT_SINK_SQL),
+    (delivery.write_topic_query, delivery.WRITE_TOPIC_SQL),
+    (delivery.document_sink_query, delivery.DOCUMENT_SINK_SQL),
     (udx.scalar_udf_query, udx.SCALAR_UDF_SQL),
     (udx.udaf_total_length_query, udx.UDAF_TOTAL_LENGTH_SQL),
     (udx.udf_with_resources_query, udx.UDF_WITH_RESOURCES_SQL),

@@ -141,9 +141,20 @@ def test_log_counts_are_observed_in_the_same_pass(spark, sf_small, tmp_path):
 
     lines = spark.read.parquet(f"{sf_small}/log_lines.parquet")
     web = lines.where(F.col("file_path").startswith("/landing/web/")).count()
-    kept, seen = weblogs.filter_short_logs(lines)
-    n = kept.count()
-    assert seen.get["kept"] == n and seen.get["kept"] + seen.get["dropped"] == web
-    parsed, counts = weblogs.clean_access_log(lines, str(tmp_path / "clean"))
-    valid = spark.read.parquet(str(tmp_path / "clean" / "cleaned")).count()
-    assert counts.get["valid"] == valid and counts.get["valid"] + counts.get["invalid"] == web
+    def counts(job):
+        return {r["name"]: r["rows"] for r in spark.read.parquet(str(tmp_path / job / "counts")).collect()}
+
+    kept = weblogs.filter_short_logs(lines, str(tmp_path / "short")).count()
+    assert counts("short") == {"kept": kept, "dropped": web - kept} and 0 < kept < web
+    parsed = weblogs.clean_access_log(lines, str(tmp_path / "clean"))
+    valid = spark.read.parquet(str(tmp_path / "clean" / "lines" / "valid=true")).count()
+    assert counts("clean") == {"valid": valid, "invalid": web - valid} and parsed.count() == web
+
+
+def test_copy_reports_dirty_records(spark, tmp_path):
+    from eventworks.plans.storage import copy_table_cast
+
+    rows = spark.createDataFrame([(" 7", "1.5"), ("x", "2"), (None, None), ("8", "y")], "id string, amount string")
+    copied = copy_table_cast(rows, [(1, "id", "bigint"), (2, "amount", "double")], str(tmp_path))
+    assert sorted(map(tuple, copied.collect()), key=str) == [(7, 1.5), (None, None)]
+    assert {r["name"]: r["rows"] for r in spark.read.parquet(str(tmp_path / "counts")).collect()} == {"copied": 2, "dirty": 2}
