@@ -50,14 +50,20 @@ def unique_visitors(events: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "visitors", "views")
 
 
-def hot_items(events: DataFrame, n: int = 3, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
-    """The n most viewed items in each sliding window, ties to the smaller item id."""
+def hot_items(events: DataFrame, n: int = 3, size: int = 3600, slide: int = 300) -> DataFrame:
+    """The n most viewed items in each sliding window, ties to the smaller item id.
+
+    ``size`` is a multiple of ``slide``, both in seconds.  Views are counted for each slide
+    before the counts, not the views, are copied to the windows that hold it.
+    """
     counts = (
         _views(events)
         .where(F.col("item_id").isNotNull())
-        .groupBy(F.window(event_time(), size, slide).alias("w"), "item_id")
+        .groupBy((F.floor(F.col("ts") / slide) * slide).alias("pane"), "item_id")
         .agg(F.count(F.lit(1)).alias("views"))
-        .select(F.col("w.end").alias("window_end"), "item_id", "views")
+        .select(F.explode(F.sequence(F.col("pane") + slide, F.col("pane") + size, F.lit(slide).cast("long"))).alias("end"), "item_id", "views")
+        .groupBy(F.timestamp_seconds("end").alias("window_end"), "item_id")
+        .agg(F.sum("views").alias("views"))
     )
     w = Window.partitionBy("window_end").orderBy(F.desc("views"), F.asc("item_id"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -83,9 +89,11 @@ def ad_clicks(events: DataFrame) -> DataFrame:
 
 def event_cube(events: DataFrame) -> DataFrame:
     """Row counts for all eight subsets of (behavior, province, channel)."""
-    rows = events.select(behavior().alias("behavior"), "province", "channel")
-    return rows.cube("behavior", "province", "channel").agg(
-        F.grouping_id().cast("int").alias("gid"), F.count(F.lit(1)).alias("events")
+    keys = ["behavior", "province", "channel"]
+    # Each group is copied once for every subset, so rows are counted first.
+    counted = events.select(behavior().alias("behavior"), "province", "channel").groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return counted.cube(*keys).agg(
+        F.grouping_id().cast("int").alias("gid"), F.sum("n").alias("events")
     ).select("gid", "behavior", "province", "channel", "events")
 
 

@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventworks.functions.text import as_bigint, as_int, is_integer_text, space_fields
+from eventworks.functions.text import as_bigint, as_int, is_integer_text, space_fields, stamp_message
 from eventworks.operators.ordered import with_position
 from eventworks.session import use_utc, work_dir
 from eventworks.sources.files import write_counts
@@ -125,13 +125,30 @@ def log_urls(lines: DataFrame, day: str | None = "05/03/2024") -> DataFrame:
     return web.select("file_path", "line_no", F.col("t")[6].alias("url"))
 
 
+def request_time(t: Column) -> Column:
+    """Time of a request (UTC) from the fields of its line, or NULL."""
+    return F.try_to_timestamp(_time_token(t), F.lit("dd/MM/yyyy:HH:mm:ss"))
+
+
+def stamp_lines(lines: DataFrame, prefix: str = "preflume:", suffix: str = ":postflume") -> DataFrame:
+    """Each line as a message: ``stamped`` with its event time, and ``wrapped`` in fixed text.
+
+    Only access-log lines with a readable time have an event time; ``stamped`` is NULL elsewhere.
+    """
+    t = space_fields("line")
+    time = F.when(under(WEB_PREFIX) & (F.size(t) >= 4), request_time(t))
+    return lines.select(
+        "file_path", "line_no", F.when(time.isNotNull(), stamp_message("line", ts=time)).alias("stamped"),
+        stamp_message("line", prefix=prefix, suffix=suffix).alias("wrapped"),
+    )
+
+
 def hits_by_hour(lines: DataFrame) -> DataFrame:
     """Requests per hour of day over all dates."""
     t = space_fields("line")
     web = lines.where(under(WEB_PREFIX)).select(t.alias("t")).where(F.size("t") >= 4)
-    ts = F.try_to_timestamp(_time_token(F.col("t")), F.lit("dd/MM/yyyy:HH:mm:ss"))
     return (
-        web.select(F.date_format(ts, "HH").alias("hour"))
+        web.select(F.date_format(request_time(F.col("t")), "HH").alias("hour"))
         .where(F.col("hour").isNotNull())
         .groupBy("hour")
         .agg(F.count(F.lit(1)).alias("hits"))
@@ -341,6 +358,11 @@ def clean_access_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_access_log(_lines(spark, data_dir), work_dir(spark, "clean_access_log"))
 
 
+def stamp_message_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines as messages with their event time in front, and wrapped in fixed text."""
+    return stamp_lines(_lines(spark, data_dir))
+
+
 def log_urls_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_urls(_lines(spark, data_dir), day="05/03/2024")
 
@@ -487,3 +509,9 @@ SELECT 'sssp', src, TRY_CAST(trim(p[1]) AS BIGINT), TRY_CAST(trim(p[2]) AS BIGIN
 WHERE src IS NOT NULL AND len(p) = 2 AND regexp_full_match(trim(p[1]), '[+-]?[0-9]+') AND regexp_full_match(trim(p[2]), '[+-]?[0-9]+')
   AND TRY_CAST(trim(p[1]) AS BIGINT) IS NOT NULL AND TRY_CAST(trim(p[2]) AS BIGINT) IS NOT NULL
 """
+
+STAMP_MESSAGE_SQL = """
+WITH t AS (SELECT *, CASE WHEN starts_with(file_path, '/landing/web/') THEN
+             try_strptime(regexp_replace(string_split(rtrim(line, ' '), ' ')[4], '^\\[', ''), '%d/%m/%Y:%H:%M:%S') END AS stamp FROM log_lines)
+SELECT file_path, line_no, CAST(epoch_ms(stamp) AS VARCHAR) || '-' || line AS stamped, 'preflume:' || line || ':postflume' AS wrapped FROM t
+"""

@@ -9,6 +9,7 @@ from eventworks.plans import (
     cells,
     changes,
     clickstream,
+    contacts,
     credit,
     orders,
     payments,
@@ -37,6 +38,7 @@ CASES = [
     (weblogs.landing_file_scan_query, weblogs.LANDING_FILE_SCAN_SQL),
     (weblogs.filter_short_logs_query, weblogs.FILTER_SHORT_LOGS_SQL),
     (weblogs.clean_access_log_query, weblogs.CLEAN_ACCESS_LOG_SQL),
+    (weblogs.stamp_message_query, weblogs.STAMP_MESSAGE_SQL),
     (weblogs.log_urls_query, weblogs.LOG_URLS_SQL),
     (weblogs.hits_by_hour_query, weblogs.HITS_BY_HOUR_SQL),
     (weblogs.lines_per_key_query, weblogs.LINES_PER_KEY_SQL),
@@ -89,6 +91,7 @@ CASES = [
     (orders.line_bucket_profile_query, orders.LINE_BUCKET_PROFILE_SQL),
     (orders.latest_order_lines_query, orders.LATEST_ORDER_LINES_SQL),
     (orders.order_cogroup_query, orders.ORDER_COGROUP_SQL),
+    (contacts.merge_contacts_query, contacts.MERGE_CONTACTS_SQL),
     (credit.loan_status_features_query, credit.LOAN_STATUS_FEATURES_SQL),
     (credit.overdue_window_features_query, credit.OVERDUE_WINDOW_FEATURES_SQL),
     (credit.last_loan_by_contact_query, credit.LAST_LOAN_BY_CONTACT_SQL),
