@@ -10,6 +10,7 @@ nothing is shuffled and a long or repeated document burdens no other task.
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventworks.llm.common import byte_slices, use_small_batches
-from eventworks.llm.words import split_words
+from eventworks.llm.words import Words, split_words
 from eventworks.tables import read_table
 
 SEQUENCE = 4096
@@ -28,6 +29,8 @@ END = 2
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a worker keeps, at about 30 bytes each.
 REMEMBERED = 500_000
+#: Places of the table that finds a word's ids.
+PLACES = 1 << 21
 #: A sign with an id of its own, set between words that are encoded together.
 BETWEEN = "|"
 
@@ -35,10 +38,12 @@ BETWEEN = "|"
 class WordEncoder:
     """Token ids of texts, put together from the ids of their words.
 
-    The tokenizer drops white space, never joins across it and ignores case, so a text's
-    ids are those of its words in order.  Each distinct word is encoded once; a sorted
-    table of word hashes finds its ids again.  Beyond ``REMEMBERED`` words the table starts
-    anew, which bounds the memory and changes no result.
+    The tokenizer drops white space, never joins across it and ignores case, but for control
+    strings such as ``<|endoftext|>``.  A text's ids are those of its words in order, and
+    each distinct word is encoded once.  A word's hash names two places in a table, one of
+    which leads to its ids; a word that others have driven out is encoded anew.  Beyond
+    ``REMEMBERED`` words the table starts empty, which bounds the memory and changes no
+    result.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -47,9 +52,12 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = np.zeros(0, dtype=np.uint64)
-        self.first = np.zeros(0, dtype=np.int64)
-        self.size = np.zeros(0, dtype=np.int64)
+        # Entry 0 stands for no word.
+        self.places = np.zeros(PLACES, dtype=np.int32)
+        self.known = np.zeros(1 << 16, dtype=np.uint64)
+        self.first = np.zeros(1 << 16, dtype=np.int64)
+        self.size = np.zeros(1 << 16, dtype=np.int64)
+        self.words = 1
         self.ids = np.zeros(1 << 16, dtype="<u4")
         self.used = 0
 
@@ -69,40 +77,63 @@ class WordEncoder:
             out[i] = np.array(e.ids, dtype="<u4")
         return out
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
+        """Encode new words; returns their entries."""
         encoded = self._encode_words(words)
         size = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-        need = self.used + int(size.sum())
-        if need > len(self.ids):
-            self.ids = np.concatenate([self.ids[: self.used], np.zeros(2 * need - self.used, dtype="<u4")])
-        self.ids[self.used : need] = np.concatenate(encoded)
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.first = np.concatenate([self.first, self.used + np.cumsum(size) - size])[order]
-        self.size = np.concatenate([self.size, size])[order]
-        self.used = need
+        start, self.words = self.words, self.words + len(words)
+        used, self.used = self.used, self.used + int(size.sum())
+        self.ids = _grown(self.ids, self.used)
+        self.known, self.first, self.size = (_grown(a, self.words) for a in (self.known, self.first, self.size))
+        self.ids[used : self.used] = np.concatenate(encoded)
+        self.known[start : self.words] = hashes
+        self.first[start : self.words] = used + np.cumsum(size) - size
+        self.size[start : self.words] = size
+        one, other = _two_places(hashes)
+        entries = np.arange(start, self.words)
+        self.places[np.where(self.places[one] == 0, one, other)] = entries
+        return entries
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
         words = split_words(texts)
         if not words.hashes.size:
             return np.zeros(0, dtype="<u4"), np.zeros(len(texts), dtype=np.int64)
-        distinct, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
+        if self.words > REMEMBERED:
             self._forget()
-        new = self._at(distinct)[1] if self.known.size else np.ones(len(distinct), dtype=bool)
-        if new.any():
-            self._learn(distinct[new], [words.word(i) for i in example[new]])
-        at = self._at(distinct)[0][which]
+        hashes = _exact_controls(words)
+        one, other = _two_places(hashes)
+        at = self.places[one].astype(np.int64)
+        missing = np.flatnonzero(self.known[at] != hashes)
+        at[missing] = self.places[other[missing]]
+        missing = missing[(self.known[at[missing]] != hashes[missing]) | (at[missing] == 0)]
+        if missing.size:
+            new, example, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            at[missing] = self._learn(new, [words.word(i) for i in missing[example]])[which]
         size = self.size[at]
         before = np.cumsum(size) - size
         ids = self.ids[np.repeat(self.first[at] - before, size) + np.arange(int(size.sum()))]
         return ids, np.bincount(words.text, weights=size, minlength=len(texts)).astype(np.int64)
 
-    def _at(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return at, self.known[at] != hashes
+
+def _grown(array: np.ndarray, need: int) -> np.ndarray:
+    return array if need <= len(array) else np.concatenate([array, np.zeros(2 * need - len(array), dtype=array.dtype)])
+
+
+def _two_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (hashes % np.uint64(PLACES)).astype(np.int64), ((hashes >> np.uint64(32)) % np.uint64(PLACES)).astype(np.int64)
+
+
+def _exact_controls(words: Words) -> np.ndarray:
+    """Hashes in which words with ``<|`` differ by case, as control strings do."""
+    data, hashes = words.data, words.hashes
+    marks = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+    if marks.size:
+        hashes = hashes.copy()
+        for i in np.unique(np.searchsorted(words.start, marks, side="right") - 1):
+            exact = data[words.start[i] : words.end[i]].tobytes()
+            hashes[i] = int.from_bytes(hashlib.blake2b(exact, digest_size=8).digest())
+    return hashes
 
 
 @functools.cache
@@ -111,10 +142,19 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
     return WordEncoder(tokenizer_file)
 
 
-def piece_lengths(tokens: int, sequence: int = SEQUENCE) -> list[int]:
-    """Powers of two, longest first, none above ``sequence``, that add up to ``tokens``."""
-    rest = tokens % sequence
-    return [sequence] * (tokens // sequence) + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
+def cut_pieces(tokens: np.ndarray, sequence: int = SEQUENCE) -> tuple[np.ndarray, np.ndarray]:
+    """Document and length of all pieces, in order, of documents with so many tokens.
+
+    A document's pieces are powers of two, longest first, none above ``sequence``.
+    """
+    number = np.arange(len(tokens))
+    docs, lengths = [np.repeat(number, tokens // sequence)], [np.full(int((tokens // sequence).sum()), sequence)]
+    for bit in reversed(range(sequence.bit_length() - 1)):
+        docs.append(number[(tokens % sequence) >> bit & 1 == 1])
+        lengths.append(np.full(len(docs[-1]), 1 << bit))
+    doc, length = np.concatenate(docs), np.concatenate(lengths)
+    order = np.argsort(doc, kind="stable")
+    return doc[order], length[order]
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE, end_id: int = END) -> DataFrame:
@@ -131,21 +171,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENC
         raise ValueError("the sequence length must be a power of two")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(tokenizer_file), np.array([end_id], dtype="<u4")
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             done = 0
             for texts in byte_slices(batch["text"], 1 << 19):
                 ids, sizes = encoder.encode(texts)
-                rows: list[tuple] = []
-                for i, own in enumerate(np.split(ids, np.cumsum(sizes)[:-1])):
-                    whole, start = np.append(own, end).tobytes(), 0
-                    for length in piece_lengths(len(whole) // 4, sequence):
-                        rows.append((done + i, whole[4 * start : 4 * (start + length)], start, length, len(whole) // 4))
-                        start += length
+                whole, tokens = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
+                doc, length = cut_pieces(tokens, sequence)
+                ends = np.cumsum(length)
+                # The pieces lie one after the other in ``whole``, so they are only marked off.
+                offsets = pa.py_buffer(np.concatenate([[0], 4 * ends]).astype(np.int64))
+                pieces = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, offsets, pa.py_buffer(whole.astype("<u4"))])
+                start = ends - length - (np.cumsum(tokens) - tokens)[doc]
+                names = ["doc_id", "ids", "start", "length", "doc_tokens"]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(done + doc)), pieces.cast(pa.binary()), *map(pa.array, (start, length, tokens[doc]))], names)
                 done += len(texts)
-                row, *columns = zip(*rows, strict=True)
-                arrays = [pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64(), pa.int64()), strict=True)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row)), *arrays], ["doc_id", "ids", "start", "length", "doc_tokens"])
 
     use_small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
