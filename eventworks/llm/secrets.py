@@ -162,4 +162,6 @@ def find_secrets_query(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
 
     by_pattern = F.filter(spans, lambda s: s["kind"] < KINDS.index("entropy"))
-    return found.select("doc_id", *map(count, KINDS), F.sha2(span_list(by_pattern), 256).alias("base_sha256"), span_list(spans).alias("spans"))
+    patterns, rest = KINDS[: KINDS.index("entropy")], KINDS[KINDS.index("entropy") :]
+    digest = F.sha2(span_list(by_pattern), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, patterns), digest, span_list(spans).alias("spans"), *map(count, rest))
