@@ -194,7 +194,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def score_toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the documents is never learned from."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    labels = read_table(spark, data_dir, "labels").withColumnRenamed("toxic", "label")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     model = train_toxicity_model(labelled_texts(docs, labels.where(~held_out(F.col("doc_id")))))
     scored = score_toxicity(docs, model)
     return scored.select(

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -61,7 +62,7 @@ def test_every_pair_of_a_split_group_meets_once(spark):
 
 def test_packed_pieces_give_back_the_token_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
-    texts = [None, "", "Hello, World | again|", "a b c " * 900, "naïve 漢字   x"]
+    texts = [None, "", "Hello, World | again|", "a b c " * 900, "naïve 漢字   x", "<|endoftext|> A <|ENDOFTEXT|> a", "x<|ENDOFTEXT|>y x<|endoftext|>y"]
     pieces = packing.pack_documents(table(spark, texts), path, sequence=64).collect()
     tokenizer = Tokenizer.from_file(path)
     for i, text in enumerate(texts):
@@ -71,6 +72,17 @@ def test_packed_pieces_give_back_the_token_ids(spark):
         assert [p[0] for p in own] == [sum(p[1] for p in own[:k]) for k in range(len(own))]
         assert all(p[1] <= 64 and p[1] & (p[1] - 1) == 0 for p in own)
     assert len({r["sequence_id"] for r in pieces}) == len(pieces)
+    assert packing.pack_documents(table(spark, []), path).count() == 0
+
+
+def test_words_driven_out_of_the_table_are_encoded_anew(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    monkeypatch.setattr(packing, "PLACES", 8)
+    monkeypatch.setattr(packing, "REMEMBERED", 300)
+    encoder, tokenizer = packing.WordEncoder(path), Tokenizer.from_file(path)
+    for i in range(30):
+        text = " ".join(f"word{j % 40} w{i * j}" for j in range(60))
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_secrets_are_found_and_masked(spark):
