@@ -529,3 +529,48 @@ SELECT CAST(strptime(action_date, '%Y-%m-%d') AS DATE) AS action_date, user_id,
   nullif(city_id, -1) AS city_id
 FROM v
 """
+
+
+def category_affinity(actions: DataFrame) -> DataFrame:
+    """Pairs of categories ordered together, how often, and how much more often than by chance.
+
+    Every order is a basket of the distinct categories in its list.  Equal baskets are counted
+    before their pairs are made, so a basket that repeats a million times is expanded once.
+    """
+    ids = F.array_sort(F.array_distinct(parse_id_list("order_category_ids", drop=-1)))
+    orders = actions.where(action_kind() == "order").select(ids.alias("ids")).where(F.size("ids") > 0)
+    baskets = orders.groupBy("ids").agg(F.count(F.lit(1)).alias("n"))
+    single = baskets.select(F.explode("ids").alias("category"), "n").groupBy("category").agg(F.sum("n").alias("n"))
+    total = F.broadcast(baskets.agg(F.sum("n").alias("total")))
+    firsts = baskets.select("n", "ids", F.posexplode("ids").alias("at", "category_a"))
+    later = F.explode(F.slice("ids", F.col("at") + 2, F.size("ids")))
+    pairs = firsts.select("n", "category_a", later.alias("category_b")).groupBy("category_a", "category_b").agg(F.sum("n").alias("baskets"))
+    pairs = pairs.join(single.select(F.col("category").alias("category_a"), F.col("n").alias("n_a")), "category_a")
+    pairs = pairs.join(single.select(F.col("category").alias("category_b"), F.col("n").alias("n_b")), "category_b").crossJoin(total)
+    n, n_a, n_b, total = (F.col(c).cast("double") for c in ("baskets", "n_a", "n_b", "total"))
+    return pairs.select(
+        "category_a", "category_b", "baskets", (n / total).alias("support"), (n / n_a).alias("confidence_ab"),
+        (n / n_b).alias("confidence_ba"), (n / n_a / (n_b / total)).alias("lift"),
+    )
+
+
+def category_affinity_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["click_category_id", "order_category_ids", "pay_category_ids"]
+    return category_affinity(read_table(spark, data_dir, "user_actions", columns))
+
+
+CATEGORY_AFFINITY_SQL = """
+WITH o AS (
+  SELECT row_number() OVER () AS basket, string_split(order_category_ids, ',') AS ids FROM user_actions
+  WHERE coalesce(click_category_id, -1) = -1 AND order_category_ids <> 'null'),
+i AS (
+  SELECT DISTINCT basket, TRY_CAST(trim(e) AS BIGINT) AS category FROM (SELECT basket, unnest(ids) AS e FROM o)
+  WHERE regexp_full_match(trim(e), '[+-]?[0-9]+') AND TRY_CAST(trim(e) AS BIGINT) <> -1),
+s AS (SELECT category, count(*) AS n FROM i GROUP BY 1),
+t AS (SELECT count(DISTINCT basket) AS total FROM i),
+p AS (SELECT a.category AS category_a, b.category AS category_b, count(*) AS baskets
+  FROM i a JOIN i b ON a.basket = b.basket AND a.category < b.category GROUP BY 1, 2)
+SELECT category_a, category_b, baskets, baskets / total AS support, baskets / a.n AS confidence_ab,
+  baskets / b.n AS confidence_ba, baskets / a.n / (b.n / total) AS lift
+FROM p JOIN s a ON a.category = category_a JOIN s b ON b.category = category_b CROSS JOIN t
+"""

@@ -313,3 +313,57 @@ SELECT user_id, log_ts, log_item_id, pay_ts, pay_item_id,
             ELSE coalesce(CAST(log_item_id AS VARCHAR), 'null') || ', pay ' || coalesce(CAST(pay_item_id AS VARCHAR), 'null') END AS merged
 FROM c WHERE rk = 1
 """
+
+
+def purchase_funnel(events: DataFrame) -> DataFrame:
+    """How many viewed items reach a cart and a purchase, by day (UTC) of the first view.
+
+    A user's item counts from its earliest view on: ``carted`` with a later cart,
+    ``bought_from_cart`` with a purchase after such a cart, ``bought_directly`` with any other
+    later purchase.  Order of arrival and repeated rows do not matter.
+
+    One aggregate gives the first view and the last cart and purchase of each pair.  Only pairs
+    with both after the view look at single carts again, for one between view and purchase.
+    """
+    kind = behavior()
+    steps = events.where(F.col("item_id").isNotNull() & kind.isin("pv", "cart", "buy")).select("user_id", "item_id", kind.alias("kind"), "ts")
+
+    def at(kind: str) -> Column:
+        return F.when(F.col("kind") == kind, F.col("ts"))
+
+    pairs = steps.groupBy("user_id", "item_id").agg(F.min(at("pv")).alias("viewed_at"), F.max(at("cart")).alias("cart_at"), F.max(at("buy")).alias("buy_at"))
+    pairs = pairs.where("viewed_at is not null").withColumn("day", F.to_date(F.timestamp_seconds("viewed_at")))
+    carts = steps.where("kind = 'cart'").select(F.col("user_id").alias("cart_user"), F.col("item_id").alias("cart_item"), "ts")
+    between = F.col("user_id").eqNullSafe(F.col("cart_user")) & (F.col("item_id") == F.col("cart_item")) & F.col("ts").between(F.col("viewed_at"), F.col("buy_at"))
+    from_cart = pairs.where("cart_at >= viewed_at and buy_at >= viewed_at").join(carts, between, "left_semi")
+    days = pairs.groupBy("day").agg(
+        F.count(F.lit(1)).alias("viewed"),
+        F.count_if(F.col("cart_at") >= F.col("viewed_at")).alias("carted"),
+        F.count_if(F.col("buy_at") >= F.col("viewed_at")).alias("bought"),
+    )
+    days = days.join(from_cart.groupBy("day").agg(F.count(F.lit(1)).alias("n")), "day", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    return days.select(
+        "day", "viewed", "carted", F.col("n").alias("bought_from_cart"), (F.col("bought") - F.col("n")).alias("bought_directly"),
+        (F.col("bought") / F.col("viewed")).alias("conversion"),
+    )
+
+
+def purchase_funnel_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return purchase_funnel(read_table(spark, data_dir, "app_events", ["user_id", "item_id", "behavior", "ts"]))
+
+
+PURCHASE_FUNNEL_SQL = """
+WITH e AS (SELECT user_id, item_id, lower(trim(behavior)) AS kind, ts FROM app_events WHERE item_id IS NOT NULL),
+v AS (SELECT user_id, item_id, min(ts) AS viewed_at FROM e WHERE kind = 'pv' AND ts IS NOT NULL GROUP BY ALL),
+c AS (SELECT v.user_id, v.item_id, min(ts) AS cart_at FROM v JOIN e ON v.user_id IS NOT DISTINCT FROM e.user_id AND v.item_id = e.item_id
+  WHERE kind = 'cart' AND ts >= viewed_at GROUP BY ALL),
+b AS (SELECT v.user_id, v.item_id, max(ts) AS buy_at FROM v JOIN e ON v.user_id IS NOT DISTINCT FROM e.user_id AND v.item_id = e.item_id
+  WHERE kind = 'buy' AND ts >= viewed_at GROUP BY ALL),
+p AS (SELECT CAST(to_timestamp(viewed_at) AT TIME ZONE 'UTC' AS DATE) AS day, cart_at, buy_at, coalesce(buy_at >= cart_at, false) AS from_cart
+  FROM v LEFT JOIN c ON v.user_id IS NOT DISTINCT FROM c.user_id AND v.item_id = c.item_id
+  LEFT JOIN b ON v.user_id IS NOT DISTINCT FROM b.user_id AND v.item_id = b.item_id)
+SELECT day, count(*) AS viewed, count(cart_at) AS carted, count(*) FILTER (from_cart) AS bought_from_cart,
+  count(buy_at) FILTER (NOT from_cart) AS bought_directly, count(buy_at) / count(*) AS conversion
+FROM p GROUP BY day
+"""

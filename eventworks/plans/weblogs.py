@@ -515,3 +515,53 @@ WITH t AS (SELECT *, CASE WHEN starts_with(file_path, '/landing/web/') THEN
              try_strptime(regexp_replace(string_split(rtrim(line, ' '), ' ')[4], '^\\[', ''), '%d/%m/%Y:%H:%M:%S') END AS stamp FROM log_lines)
 SELECT file_path, line_no, CAST(epoch_ms(stamp) AS VARCHAR) || '-' || line AS stamped, 'preflume:' || line || ':postflume' AS wrapped FROM t
 """
+
+
+def site_daily_report(lines: DataFrame, out_dir: str) -> DataFrame:
+    """One row per day: requests, visitors, errors, bytes, busiest hour and most requested page.
+
+    All lines are written once to ``<out_dir>``: requests under ``accepted=true``, a table
+    partitioned by day, and rejected lines unchanged under ``accepted=false``, with a ``reason``.
+    The report reads the requests back and aggregates to hours, visitors and pages before
+    anything is gathered by day, so a busy day is shared by many tasks.
+    """
+    parsed = parse_access_log(lines.where(under(WEB_PREFIX)))
+    time = F.try_to_timestamp("time_local", F.lit("dd/MM/yyyy:HH:mm:ss"))
+    reason = F.when(F.col("time_local").isNull(), "too few fields").when(F.col("status").isNull(), "status is no integer").when(time.isNull(), "unreadable time")
+    sent = F.greatest(F.coalesce(as_bigint("body_bytes_sent"), F.lit(0)), F.lit(0))
+    told = parsed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).select(
+        "file_path", "line_no", "line", "reason", "remote_addr", "status", F.hour(time).alias("hour"), sent.alias("bytes"),
+        F.substring_index("request", "?", 1).alias("page"), "accepted", F.when(F.col("accepted"), F.to_date(time)).alias("day"),
+    )
+    told.write.partitionBy("accepted", "day").parquet(out_dir)
+    requests = lines.sparkSession.read.schema(told.schema).parquet(out_dir).where("accepted")
+
+    hours = requests.groupBy("day", "hour").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") >= 400).alias("errors"), F.sum("bytes").alias("bytes"))
+    days = hours.groupBy("day").agg(
+        F.sum("n").alias("requests"), F.sum("errors").alias("errors"), F.sum("bytes").alias("bytes"),
+        F.min(F.struct(-F.col("n"), "hour"))["hour"].alias("busiest_hour"),
+    )
+    visitors = requests.select("day", "remote_addr").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("visitors"))
+    pages = requests.where("status < 400").groupBy("day", "page").agg(F.count(F.lit(1)).alias("hits"))
+    top = pages.groupBy("day").agg(F.min(F.struct((-F.col("hits")).alias("less"), "page")).alias("top"))
+    return days.join(visitors, "day").join(top, "day", "left").select(
+        "day", "requests", "visitors", "errors", "bytes", "busiest_hour", F.col("top.page").alias("top_page"), F.coalesce(-F.col("top.less"), F.lit(0)).alias("top_hits"),
+    )
+
+
+def site_daily_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_daily_report(_lines(spark, data_dir), work_dir(spark, "site-report"))
+
+
+SITE_DAILY_REPORT_SQL = f"""
+WITH p AS (
+  SELECT remote_addr, status, try_strptime(time_local, '%d/%m/%Y:%H:%M:%S') AS time, split_part(request, '?', 1) AS page,
+    CASE WHEN regexp_full_match(body_bytes_sent, '[+-]?[0-9]+') THEN greatest(coalesce(TRY_CAST(body_bytes_sent AS BIGINT), 0), 0) ELSE 0 END AS bytes
+  FROM ({CLEAN_ACCESS_LOG_SQL}) WHERE status IS NOT NULL),
+r AS (SELECT *, CAST(time AS DATE) AS day, CAST(hour(time) AS INTEGER) AS hour FROM p WHERE time IS NOT NULL),
+h AS (SELECT day, hour, row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, hour) AS place FROM r GROUP BY day, hour),
+g AS (SELECT day, page, count(*) AS hits, row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, page) AS place FROM r WHERE status < 400 GROUP BY day, page)
+SELECT r.day, count(*) AS requests, count(DISTINCT remote_addr) AS visitors, count(*) FILTER (status >= 400) AS errors,
+  CAST(sum(bytes) AS BIGINT) AS bytes, any_value(h.hour) AS busiest_hour, any_value(g.page) AS top_page, coalesce(any_value(g.hits), 0) AS top_hits
+FROM r JOIN h ON h.day = r.day AND h.place = 1 LEFT JOIN g ON g.day = r.day AND g.place = 1 GROUP BY r.day
+"""

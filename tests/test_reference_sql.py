@@ -121,6 +121,9 @@ CASES = [
     (udx.udf_with_resources_query, udx.UDF_WITH_RESOURCES_SQL),
     (udx.udtf_lengths_query, udx.UDTF_LENGTHS_SQL),
     (udx.pipe_rows_query, udx.PIPE_ROWS_SQL),
+    (tracking.purchase_funnel_query, tracking.PURCHASE_FUNNEL_SQL),
+    (clickstream.category_affinity_query, clickstream.CATEGORY_AFFINITY_SQL),
+    (weblogs.site_daily_report_query, weblogs.SITE_DAILY_REPORT_SQL),
 ]
 
 DIRS = ["sf0.001", "odd"]
