@@ -154,39 +154,42 @@ def mean_balance(customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_profile(customers: DataFrame, bins: int = 10) -> DataFrame:
-    """Customer counts in total, by market segment and by nation, with the balance range
-    and an equal-width balance histogram; one long table (level, key, users, lower, upper)."""
-    counts = customers.groupingSets(
-        [[], ["c_mktsegment"], ["c_nationkey"]], "c_mktsegment", "c_nationkey"
-    ).agg(F.count(F.lit(1)).alias("users"), F.grouping_id().alias("g"))
-    level = F.when(F.col("g") == 3, "total").when(F.col("g") == 1, "segment").otherwise("nation")
-    key = F.when(F.col("g") == 1, F.col("c_mktsegment")).when(F.col("g") == 2, F.col("c_nationkey").cast("string"))
-    part1 = counts.select(level.alias("level"), key.alias("key"), "users",
-                          F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"))
-    rng = customers.agg(F.count("c_acctbal").alias("users"), F.min("c_acctbal").alias("lower"), F.max("c_acctbal").alias("upper"))
-    part2 = rng.select(F.lit("balance_range").alias("level"), F.lit(None).cast("string").alias("key"), "users",
-                       F.col("lower").cast("double"), F.col("upper").cast("double"))
-    hist = equal_width_histogram(customers, "c_acctbal", bins, count_name="users")
-    part3 = hist.select(F.lit("balance_bin").alias("level"), F.col("bin").cast("string").alias("key"), "users", "lower", "upper")
-    return part1.unionByName(part2).unionByName(part3)
+def customer_profile(customers: DataFrame, bins: int = 20) -> DataFrame:
+    """Customer counts in total, by market segment and by nation, with the range and an
+    equal-width histogram of balances; one long table (section, item, customers, lower, upper).
+
+    Each ``section`` adds up to the total, but ``range`` and ``histogram`` leave out customers
+    without a balance.
+    """
+    none = F.lit(None).cast("double")
+    groups = customers.groupBy("c_mktsegment", "c_nationkey").agg(F.count(F.lit(1)).alias("n"))
+    number = F.coalesce(F.sum("n"), F.lit(0)).alias("customers")
+    total = groups.agg(number).select(F.lit("total").alias("section"), F.lit(None).cast("string").alias("item"), "customers", none.alias("lower"), none.alias("upper"))
+    segments = groups.groupBy(F.col("c_mktsegment").alias("item")).agg(number).select(F.lit("segment"), "item", "customers", none, none)
+    nations = groups.groupBy(F.col("c_nationkey").cast("string").alias("item")).agg(number).select(F.lit("nation"), "item", "customers", none, none)
+    balance = F.col("c_acctbal").cast("double")
+    spread = customers.agg(F.count(balance), F.min(balance), F.max(balance)).select(F.lit("range"), F.lit(None).cast("string"), "*")
+    histogram = equal_width_histogram(customers, "c_acctbal", bins, count_name="customers")
+    histogram = histogram.select(F.lit("histogram"), F.col("bin").cast("string"), "customers", "lower", "upper")
+    return total.union(segments).union(nations).union(spread).union(histogram)
 
 
 def rating_profile(ratings: DataFrame) -> DataFrame:
-    """Minimum, maximum and mean rating, counts per rating value and per user, as one long
-    table (level, key, n, min, max, mean)."""
-    overall = ratings.agg(F.count("rating").alias("n"), F.min("rating").alias("min"), F.max("rating").alias("max"),
-                          F.avg("rating").alias("mean"))
-    part1 = overall.select(F.lit("overall").alias("level"), F.lit(None).cast("string").alias("key"), "n",
-                           F.col("min").cast("int"), F.col("max").cast("int"), "mean")
-    per_rating = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
-    part2 = per_rating.select(F.lit("rating").alias("level"), F.col("rating").cast("string").alias("key"), "n",
-                              F.lit(None).cast("int").alias("min"), F.lit(None).cast("int").alias("max"), F.lit(None).cast("double").alias("mean"))
-    per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.min("rating").alias("min"),
-                                              F.max("rating").alias("max"), F.avg("rating").alias("mean"))
-    part3 = per_user.select(F.lit("user").alias("level"), F.col("user_id").cast("string").alias("key"), "n",
-                            F.col("min").cast("int"), F.col("max").cast("int"), "mean")
-    return part1.unionByName(part2).unionByName(part3)
+    """Number, minimum, maximum and mean of ratings over all, per rating value and per user.
+
+    One long table (section, item, ratings, min_rating, max_rating, mean_rating).  Equal
+    ratings of a user are counted first, so all sections start from the same small table.
+    """
+    counts = ratings.groupBy("user_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    stats = [
+        F.coalesce(F.sum("n"), F.lit(0)).alias("ratings"), F.min("value").alias("min_rating"), F.max("value").alias("max_rating"),
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean_rating"),
+    ]
+    counts = counts.withColumn("value", F.col("rating"))
+    overall = counts.agg(*stats).select(F.lit("all").alias("section"), F.lit(None).cast("bigint").alias("item"), "*")
+    values = counts.groupBy(F.col("rating").cast("bigint").alias("item")).agg(*stats).select(F.lit("rating"), "*")
+    users = counts.groupBy(F.col("user_id").cast("bigint").alias("item")).agg(*stats).select(F.lit("user"), "*")
+    return overall.union(values).union(users)
 
 
 def event_ratings(events: DataFrame) -> DataFrame:
@@ -373,3 +376,23 @@ b AS (SELECT l_orderkey AS k, list_sort(list(CAST(l_linenumber AS BIGINT)) FILTE
 SELECT coalesce(a.k, b.k) AS orderkey, coalesce(a.v, []::BIGINT[]) AS customers, coalesce(b.v, []::BIGINT[]) AS line_numbers
 FROM a FULL JOIN b ON a.k = b.k
 """
+
+
+USER_PROFILE_SQL = """
+WITH x AS (SELECT CAST(c_acctbal AS DOUBLE) AS x FROM customer WHERE c_acctbal IS NOT NULL),
+s AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n, (max(x) - min(x)) / 20 AS w FROM x),
+b AS (SELECT least(CASE WHEN w = 0 THEN 0 ELSE floor((x - lo) / w) END, 19) AS bin, count(*) AS n FROM x, s GROUP BY 1)
+SELECT 'total' AS section, CAST(NULL AS VARCHAR) AS item, count(*) AS customers, CAST(NULL AS DOUBLE) AS lower, CAST(NULL AS DOUBLE) AS upper FROM customer
+UNION ALL SELECT 'segment', c_mktsegment, count(*), NULL, NULL FROM customer GROUP BY c_mktsegment
+UNION ALL SELECT 'nation', CAST(c_nationkey AS VARCHAR), count(*), NULL, NULL FROM customer GROUP BY c_nationkey
+UNION ALL SELECT 'range', NULL, n, lo, hi FROM s
+UNION ALL SELECT 'histogram', CAST(range AS VARCHAR), coalesce(b.n, 0), lo + range * w, lo + (range + 1) * w FROM range(20) CROSS JOIN s LEFT JOIN b ON b.bin = range
+"""
+
+RATING_PROFILE_SQL = """
+WITH s AS (SELECT min(value) AS lo, (max(value) - min(value)) / 5 AS w FROM events),
+r AS (SELECT user_id, CAST(CASE WHEN w = 0 THEN 1 ELSE least(5, floor((value - lo) / w) + 1) END AS INTEGER) AS r FROM events, s WHERE value IS NOT NULL)
+SELECT 'all' AS section, CAST(NULL AS BIGINT) AS item, count(*) AS ratings, min(r) AS min_rating, max(r) AS max_rating, avg(r) AS mean_rating FROM r
+UNION ALL SELECT 'rating', r, count(*), min(r), max(r), avg(r) FROM r GROUP BY r
+UNION ALL SELECT 'user', user_id, count(*), min(r), max(r), avg(r) FROM r GROUP BY user_id
+"""

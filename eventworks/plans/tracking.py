@@ -367,3 +367,11 @@ SELECT day, count(*) AS viewed, count(cart_at) AS carted, count(*) FILTER (from_
   count(buy_at) FILTER (NOT from_cart) AS bought_directly, count(buy_at) / count(*) AS conversion
 FROM p GROUP BY day
 """
+
+COGROUP_APPLY_SQL = """
+WITH e AS (SELECT user_id, ts // 3600 AS hour, item_id, ts, lower(trim(behavior)) AS kind FROM app_events WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, hour, item_id, min(ts) AS first_view FROM e WHERE kind = 'pv' AND item_id IS NOT NULL GROUP BY ALL)
+SELECT user_id, hour, count(*) FILTER (kind = 'pv') AS views, count(*) FILTER (kind = 'buy') AS buys,
+  count(*) FILTER (kind = 'buy' AND first_view <= ts) AS viewed_then_bought
+FROM e LEFT JOIN f USING (user_id, hour, item_id) WHERE kind IN ('pv', 'buy') GROUP BY user_id, hour
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
-from eventworks.session import use_utc
+from eventworks.session import use_utc, work_dir
 from eventworks.tables import read_table
 
 # ---------------------------------------------------------------------------- scalar
@@ -183,7 +183,7 @@ def pipe_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_partitions_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return map_partitions(_t(spark, data_dir, "log_lines"))
+    return map_partitions(_t(spark, data_dir, "log_lines"), work_dir(spark, "partition-summaries"))
 
 
 # ---------------------------------------------------------------------------- reference SQL (DuckDB)

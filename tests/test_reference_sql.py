@@ -121,6 +121,9 @@ CASES = [
     (udx.udf_with_resources_query, udx.UDF_WITH_RESOURCES_SQL),
     (udx.udtf_lengths_query, udx.UDTF_LENGTHS_SQL),
     (udx.pipe_rows_query, udx.PIPE_ROWS_SQL),
+    (orders.user_profile_query, orders.USER_PROFILE_SQL),
+    (orders.rating_profile_query, orders.RATING_PROFILE_SQL),
+    (tracking.cogroup_apply_query, tracking.COGROUP_APPLY_SQL),
     (tracking.purchase_funnel_query, tracking.PURCHASE_FUNNEL_SQL),
     (clickstream.category_affinity_query, clickstream.CATEGORY_AFFINITY_SQL),
     (weblogs.site_daily_report_query, weblogs.SITE_DAILY_REPORT_SQL),
@@ -134,3 +137,14 @@ DIRS = ["sf0.001", "odd"]
 def test_matches_reference_sql(spark, runner, sql, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(runner(spark, data_dir), duckdb_result(data_dir, sql))
+
+
+@pytest.mark.parametrize("folder", DIRS)
+def test_partition_summaries_cover_every_line(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = udx.map_partitions_query(spark, data_dir)
+    assert got.select("partition").distinct().count() == got.count()
+    found = got.selectExpr("sum(rows)", "sum(bytes)", "sum(web_lines)", "max(max_line_bytes)").first()
+    size = "octet_length(encode(coalesce(line, '')))"
+    sums = f"count(*), sum({size}), count(*) FILTER (starts_with(file_path, '/landing/web/')), max({size})"
+    assert tuple(found) == tuple(duckdb_result(data_dir, f"SELECT {sums} FROM log_lines").iloc[0])
