@@ -396,3 +396,40 @@ SELECT 'all' AS section, CAST(NULL AS BIGINT) AS item, count(*) AS ratings, min(
 UNION ALL SELECT 'rating', r, count(*), min(r), max(r), avg(r) FROM r GROUP BY r
 UNION ALL SELECT 'user', user_id, count(*), min(r), max(r), avg(r) FROM r GROUP BY user_id
 """
+
+
+def nation_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
+    """Monthly orders and revenue by the customer's region and nation, beside the year before.
+
+    ``year_ratio`` is NULL where the month a year earlier has no revenue.  Unknown customers and
+    nations count under NULL names.  Lines are summed up by order before any join; amounts are
+    decimals, so sums do not depend on their order.
+    """
+    price, discount = (F.coalesce(F.col(c).cast("decimal(15,4)"), F.lit(0)) for c in ("l_extendedprice", "l_discount"))
+    sold = lines.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.sum(price * (1 - discount)).alias("revenue"))
+    dated = orders.where("o_orderdate is not null").select("o_orderkey", "o_custkey", F.to_date(F.trunc("o_orderdate", "month")).alias("month"))
+    places = nations.join(regions, F.col("n_regionkey") == F.col("r_regionkey"), "left")
+    places = places.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("nation"), F.col("r_name").alias("region"))
+    buyers = customers.select(F.col("c_custkey").alias("o_custkey"), "c_nationkey").join(places, "c_nationkey", "left").drop("c_nationkey")
+    by_order = sold.join(dated, "o_orderkey").join(buyers, "o_custkey", "left").groupBy("region", "nation", "month", "o_orderkey").agg(F.sum("revenue").alias("revenue"))
+    months = by_order.groupBy("region", "nation", "month").agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast("double").alias("revenue"))
+    year = months.select(F.col("region").alias("r"), F.col("nation").alias("n"), F.add_months("month", 12).alias("m"), F.col("revenue").alias("before"))
+    same = F.col("region").eqNullSafe(F.col("r")) & F.col("nation").eqNullSafe(F.col("n")) & (F.col("month") == F.col("m"))
+    ratio = F.when(F.col("before") != 0, F.col("revenue") / F.col("before"))
+    return months.join(year, same, "left").select("region", "nation", "month", "orders", "revenue", ratio.alias("year_ratio"))
+
+
+def nation_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nation_sales(*(_t(spark, data_dir, t) for t in ("lineitem", "orders", "customer", "nation", "region")))
+
+
+NATION_SALES_SQL = """
+WITH l AS (
+  SELECT r_name AS region, n_name AS nation, CAST(date_trunc('month', o_orderdate) AS DATE) AS month, o_orderkey,
+    coalesce(CAST(l_extendedprice AS DECIMAL(15,4)), 0) * (1 - coalesce(CAST(l_discount AS DECIMAL(15,4)), 0)) AS revenue
+  FROM lineitem JOIN orders ON l_orderkey = o_orderkey LEFT JOIN customer ON o_custkey = c_custkey
+  LEFT JOIN nation ON c_nationkey = n_nationkey LEFT JOIN region ON n_regionkey = r_regionkey WHERE o_orderdate IS NOT NULL),
+m AS (SELECT region, nation, month, count(DISTINCT o_orderkey) AS orders, CAST(sum(revenue) AS DOUBLE) AS revenue FROM l GROUP BY ALL)
+SELECT m.*, m.revenue / nullif(b.revenue, 0) AS year_ratio FROM m LEFT JOIN m b ON m.region IS NOT DISTINCT FROM b.region
+  AND m.nation IS NOT DISTINCT FROM b.nation AND m.month = b.month + INTERVAL 12 MONTH
+"""

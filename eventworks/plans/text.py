@@ -7,7 +7,7 @@ with map-side partial counts, so the shuffle carries one row per (task, token).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventworks.functions.text import whitespace_tokens
@@ -62,3 +62,32 @@ WITH t AS (SELECT word, doc_id, count(*) AS n FROM ({_TOKENS_SQL}) WHERE word <>
 SELECT word, string_agg(CAST(doc_id AS VARCHAR) || '-->' || CAST(n AS VARCHAR), ' ' ORDER BY doc_id) AS postings,
        count(*) AS documents FROM t GROUP BY word
 """
+
+
+def document_keywords(df: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words that set each document apart: frequent in it, rare in the others.
+
+    A word scores its count in the document times ln(documents / documents with the word),
+    rounded to six decimals; only documents with a word count, and ties go to the smaller word.
+    A common word's rows may be split among tasks, as its document count is one small row.
+    """
+    counts = tokens(df, keep=("doc_id",)).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("count"))
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holding"))
+    total = df.where(F.size(whitespace_tokens("text")) > 0).agg(F.count_distinct("doc_id").alias("total"))
+    score = F.round(F.col("count") * F.log(F.col("total") / F.col("holding")), 6)
+    scored = counts.join(holding, "word").crossJoin(F.broadcast(total)).select("doc_id", "word", "count", score.alias("score"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", place).where(F.col("rank") <= n).select("doc_id", "rank", "word", "count", "score")
+
+
+def document_keywords_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return document_keywords(_docs(spark, data_dir))
+
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH t AS (SELECT doc_id, word, count(*) AS count FROM ({_TOKENS_SQL}) WHERE word <> '' GROUP BY 1, 2),
+h AS (SELECT word, count(*) AS holding FROM t GROUP BY 1),
+s AS (SELECT doc_id, word, count, round(count * ln((SELECT count(DISTINCT doc_id) FROM t) / holding), 6) AS score FROM t JOIN h USING (word))
+SELECT doc_id, CAST(rank AS INTEGER) AS rank, word, count, score
+FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS rank FROM s) WHERE rank <= 10
+"""

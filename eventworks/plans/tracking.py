@@ -375,3 +375,29 @@ SELECT user_id, hour, count(*) FILTER (kind = 'pv') AS views, count(*) FILTER (k
   count(*) FILTER (kind = 'buy' AND first_view <= ts) AS viewed_then_bought
 FROM e LEFT JOIN f USING (user_id, hour, item_id) WHERE kind IN ('pv', 'buy') GROUP BY user_id, hour
 """
+
+
+def user_retention(events: DataFrame) -> DataFrame:
+    """Of the users first seen on each day (UTC), how many are active again so many days later.
+
+    Rows are reduced to one for each user and day first, so a user has at most as many as
+    there are days.
+    """
+    active = events.select("user_id", F.to_date(event_time()).alias("day")).where("day is not null").distinct()
+    cohort = F.min("day").over(Window.partitionBy("user_id"))
+    days = active.withColumn("cohort", cohort).groupBy("cohort", F.date_diff("day", "cohort").alias("days")).agg(F.count(F.lit(1)).alias("active"))
+    sizes = days.where("days = 0").select("cohort", F.col("active").alias("users"))
+    return days.join(sizes, "cohort").select("cohort", "days", "active", "users", (F.col("active") / F.col("users")).alias("share"))
+
+
+def user_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_retention(_events(spark, data_dir))
+
+
+USER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS day FROM app_events WHERE ts IS NOT NULL),
+c AS (SELECT user_id, day, min(day) OVER (PARTITION BY user_id) AS cohort FROM a),
+s AS (SELECT cohort, count(*) AS users FROM c WHERE day = cohort GROUP BY 1)
+SELECT cohort, CAST(day - cohort AS INTEGER) AS days, count(*) AS active, any_value(users) AS users, count(*) / any_value(users) AS share
+FROM c JOIN s USING (cohort) GROUP BY 1, 2
+"""

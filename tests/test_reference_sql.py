@@ -13,6 +13,7 @@ from eventworks.plans import (
     credit,
     orders,
     payments,
+    risk,
     sensors,
     storage,
     text,
@@ -124,6 +125,10 @@ CASES = [
     (orders.user_profile_query, orders.USER_PROFILE_SQL),
     (orders.rating_profile_query, orders.RATING_PROFILE_SQL),
     (tracking.cogroup_apply_query, tracking.COGROUP_APPLY_SQL),
+    (text.document_keywords_query, text.DOCUMENT_KEYWORDS_SQL),
+    (tracking.user_retention_query, tracking.USER_RETENTION_SQL),
+    (orders.nation_sales_query, orders.NATION_SALES_SQL),
+    (risk.loan_risk_report_query, risk.LOAN_RISK_REPORT_SQL),
     (tracking.purchase_funnel_query, tracking.PURCHASE_FUNNEL_SQL),
     (clickstream.category_affinity_query, clickstream.CATEGORY_AFFINITY_SQL),
     (weblogs.site_daily_report_query, weblogs.SITE_DAILY_REPORT_SQL),
