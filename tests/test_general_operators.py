@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from eventworks.functions.text import extract_year, fixed_width, merge_counts, split_key_value, stamp_message, strip_marker
 from eventworks.operators import relational as R
+from eventworks.plans.storage import sequence_file_io
 from eventworks.sources.memory import from_rows, read_lines, scan_table, stream_to_table
 
 
@@ -64,6 +65,13 @@ def test_sources(spark, tmp_path):
         spark.sql("DROP TABLE IF EXISTS scan_probe_stream")
 
 
+def test_key_value_files_hold_small_and_large_numbers(spark, tmp_path):
+    rows = [(1, "a"), (2**40, "b"), (-(2**40), "a"), (1, "a")]
+    pairs = spark.createDataFrame(rows, "key bigint, value string").coalesce(1)
+    for found in sequence_file_io(pairs, str(tmp_path / "pairs")):
+        assert sorted(map(tuple, found.collect())) == sorted(rows)
+
+
 def test_command_line_runs_a_job(spark, sf_small, tmp_path):
     from eventworks.__main__ import main
 
