@@ -38,11 +38,6 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def hash_share(share: float | Column, *columns: Column) -> Column:
-    """True for about ``share`` of the distinct values of ``columns``, always the same ones."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) < share * F.lit(float(1 << 30))
-
-
 def byte_slices(texts: pa.Array, most: int) -> Iterator[pa.Array]:
     """Cut a text column into runs of about ``most`` bytes; a longer text is a run of its own."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)

@@ -1,9 +1,9 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Texts are lower-cased, and runs of one to three characters are hashed into a fixed number
-of buckets.  Spark counts the buckets per language over a sample of labelled texts; the
-matrix of log probabilities (languages x buckets) has a fixed size and is broadcast, and
-Arrow batches are scored in numpy by adding the rows that a text's n-grams select.
+of buckets.  Spark counts the buckets per language over all labelled texts; the matrix of
+log probabilities (languages x buckets) has a fixed size and is broadcast, and Arrow
+batches are scored in numpy by adding the rows that a text's n-grams select.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventworks.llm.common import byte_slices, hash_share, held_out, use_small_batches
+from eventworks.llm.common import byte_slices, held_out, use_small_batches
 from eventworks.tables import read_table
 
 BUCKETS = 1 << 16
@@ -61,22 +61,24 @@ def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Buckets of each language over all texts of a task, one row per language and bucket."""
+    totals: dict[str, np.ndarray] = {}
     for batch in batches:
         frame = pd.DataFrame({"lang": batch["lang"].to_pylist(), "text": batch["text"].to_pylist()})
         for lang, texts in frame.groupby("lang")["text"]:
-            total = np.zeros(BUCKETS + 1, dtype=np.int64)
+            total = totals.setdefault(lang, np.zeros(BUCKETS + 1, dtype=np.int64))
             for part in byte_slices(pa.array(texts, pa.string()), 1 << 20):
                 total += np.bincount(ngram_buckets(part.to_pylist())[0].ravel(), minlength=BUCKETS + 1)
-            used = np.flatnonzero(total[:BUCKETS])
-            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(used), "bucket": used.astype(np.int32), "n": total[used]})
+    for lang, total in totals.items():
+        used = np.flatnonzero(total[:BUCKETS])
+        yield pa.RecordBatch.from_pydict({"lang": [lang] * len(used), "bucket": used.astype(np.int32), "n": total[used]})
 
 
-def train_language_model(labelled: DataFrame, per_language: int = 3000, smoothing: float = 0.5) -> LanguageModel:
+def train_language_model(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows where either is null are left out.
 
-    At most about ``per_language`` texts of each language are read, picked by a hash of the
-    text; that bounds the cost, not what can be predicted.  Without any labelled row the
-    model knows no language and every prediction is ``und``.
+    All labelled texts are counted.  Without any labelled row the model knows no language and
+    every prediction is ``und``.
     """
     use_small_batches(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
@@ -84,9 +86,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 3000, smoothin
     languages = sorted(totals)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS + 1, 0), dtype=np.float32), np.zeros(0))
-    share = F.element_at(F.create_map(*[F.lit(x) for l in languages for x in (l, min(1.0, per_language / totals[l]))]), F.col("lang"))
-    sample = labelled.where(hash_share(share, F.col("text")))
-    counted = sample.mapInArrow(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    counted = labelled.mapInArrow(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.full((BUCKETS, len(languages)), smoothing)
     column = {l: i for i, l in enumerate(languages)}
     np.add.at(counts, (counted["bucket"].to_numpy(int), counted["lang"].map(column).to_numpy(int)), counted["n"].to_numpy(float))
@@ -119,37 +119,46 @@ def _length_class(texts: list[str]) -> np.ndarray:
     return np.searchsorted(LENGTHS, np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)), side="right").clip(1) - 1
 
 
-def least_fits(labelled: DataFrame, model: LanguageModel, per_language: int = 500) -> np.ndarray:
+def least_fits(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
     """The ``text_fit`` that texts of a language almost always reach: a row per length, a column per language.
 
-    ``labelled`` has texts that the model has not learned from.  Short texts vary more, so
-    beginnings of each of ``LENGTHS`` are looked at.  The limit lies five standard deviations
-    below the median, and at least ``MARGIN``, as texts on other subjects use other words.
-    The deviation is taken from the quartile, so that odd texts among the labelled ones do
-    not lower the limit.  A language with fewer than 20 texts has no limit.
+    ``labelled`` has texts that the model has not learned from; all of them count.  Short
+    texts vary more, so beginnings of each of ``LENGTHS`` are looked at.  The limit lies five
+    standard deviations below the median, and at least ``MARGIN``, as texts on other subjects
+    use other words.  The deviation is taken from the quartile, so that odd texts among the
+    labelled ones do not lower the limit.  A length that fewer than 20 texts of a language
+    reach has the limit of the length before it, or none.
     """
+    use_small_batches(labelled.sparkSession)
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
     known = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isin(model.languages)).select("lang", F.substring("text", 1, LENGTHS[-1]).alias("text"))
-    totals = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+
+    def fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column = {l: i for i, l in enumerate(shared.value.languages)}
+        for batch in batches:
+            start = 0
+            for part in byte_slices(batch["text"], 1 << 20):
+                texts = part.to_pylist()
+                languages = np.array([column[l] for l in batch["lang"].slice(start, len(texts)).to_pylist()])
+                start += len(texts)
+                for k, length in enumerate(LENGTHS):
+                    long = [i for i, t in enumerate(texts) if len(t) >= length]
+                    if long:
+                        fit = text_fit([texts[i][:length] for i in long], shared.value, languages[long])
+                        yield pa.RecordBatch.from_pydict({"language": languages[long], "length": np.full(len(long), k), "fit": fit.round(3)})
+
+    # Rounded, the values are few, however many texts there are.
+    counted = known.mapInArrow(fits, "language long, length long, fit double").groupBy("language", "length", "fit").count()
+    quartiles = counted.groupBy("language", "length").agg(F.sum("count").alias("texts"), F.percentile("fit", [0.25, 0.5], F.col("count")).alias("at"))
     limits = np.full((len(LENGTHS), len(model.languages)), -np.inf)
-    for i, lang in enumerate(model.languages):
-        if totals.get(lang, 0) >= 20:
-            rows = known.where((F.col("lang") == lang) & hash_share(min(1.0, per_language / totals[lang]), F.col("text"))).collect()
-            limits[:, i] = _limits([r["text"] for r in rows], model, i)
+    for r in quartiles.where("texts >= 20").collect():
+        low, middle = r["at"]
+        limits[r["length"], r["language"]] = middle - max(5 * (middle - low) / 0.6745, MARGIN)
+    for k in range(1, len(LENGTHS)):
+        limits[k] = np.where(np.isinf(limits[k]), limits[k - 1], limits[k])
     return limits
 
 
-def _limits(texts: list[str], model: LanguageModel, language: int) -> np.ndarray:
-    found = np.full(len(LENGTHS), -np.inf)
-    for k, length in enumerate(LENGTHS):
-        parts = [t[:length] for t in texts if len(t) >= length]
-        if len(parts) >= 20:
-            low, middle = np.quantile(text_fit(parts, model, np.full(len(parts), language)), [0.25, 0.5])
-            found[k] = middle - max(5 * (middle - low) / 0.6745, MARGIN)
-        elif k:
-            found[k] = found[k - 1]
-    return found
-
-
 def identify_language(docs: DataFrame, model: LanguageModel, least: np.ndarray | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score`` (0 to 1) from the column ``text``.
 

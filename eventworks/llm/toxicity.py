@@ -6,8 +6,8 @@ occur, how near they stand to a second-person pronoun, and the rates of capitals
 punctuation and obfuscated words.  Boosted trees learn from texts that the lexicon has not
 seen, and isotonic regression turns their output into probabilities on further ones.
 
-All three learn from bounded, hash-picked samples of the labelled texts; every text is read
-whole for its score.
+Together the three learn from all labelled texts, each text serving one of them; every text
+is read whole for its score.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventworks.llm.common import hash_share, held_out, saved, use_small_batches
+from eventworks.llm.common import held_out, saved, use_small_batches
 from eventworks.tables import read_table
 
 THRESHOLD = 0.3
+#: Up to so many labels, some 100 MB in memory, are sent to all executors.
+BROADCAST_LABELS = 2_000_000
 STEM_LENGTHS = (3, 4, 5, 6)
 SECOND_PERSON = frozenset(
     "you your yours yourself u ur tu te toi ton ta tes vous votre vos du dich dir dein deine ihr euch euer ti tus usted ustedes vosotros".split()
@@ -96,17 +98,17 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"term": found, "clean": [clean[t] for t in found], "toxic": [toxic[t] for t in found]})
 
 
-def learn_lexicon(sample: DataFrame, size: int = 2000) -> dict[str, float]:
+def learn_lexicon(labelled: DataFrame, size: int = 2000) -> dict[str, float]:
     """Up to ``size`` terms that surely mark toxic texts, with the log of the odds they raise.
 
-    ``sample`` has ``text`` and ``label``.  A term counts if the lower end of its log odds
+    ``labelled`` has ``text`` and ``label``.  A term counts if the lower end of its log odds
     ratio's 95 % interval is above 1, which rare words cannot reach by chance.
     """
-    totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    totals = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     if not bad or not good:
         return {}
-    counted = sample.mapInArrow(_term_counts, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counted = labelled.mapInArrow(_term_counts, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     cells = [F.col("toxic") + 0.5, F.lit(bad + 0.5) - F.col("toxic"), F.col("clean") + 0.5, F.lit(good + 0.5) - F.col("clean")]
     odds = F.log(cells[0] / cells[1]) - F.log(cells[2] / cells[3])
     sure = odds - 1.96 * F.sqrt(sum((1 / c for c in cells), F.lit(0.0)))
@@ -135,33 +137,31 @@ def _with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     return docs.withColumn("toxicity_features", array_to_vector(describe("text")))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int = 6000) -> DataFrame:
-    """``text``, ``label`` and ``weight`` of at most about ``per_label`` documents of each label.
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text``, ``label`` and ``weight`` (1) of all documents with a label and a text.
 
-    ``labels`` has ``doc_id`` and ``label`` (1 toxic, 0 not; other rows are left out).  They
-    are picked by a hash of the id, and ``weight`` restores the labels' true shares.  The
-    picked labels are few by that bound, so they are broadcast and no text is shuffled.
+    ``labels`` has ``doc_id`` and ``label`` (1 toxic, 0 not; other rows are left out).  Up to
+    ``BROADCAST_LABELS`` of them are sent to the documents; more are joined by a shuffle.
     """
     labels = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
-    totals = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
-    share = F.when(F.col("label") == 1, min(1.0, per_label / totals.get(1, 1))).otherwise(min(1.0, per_label / totals.get(0, 1)))
-    picked = labels.where(hash_share(share, F.col("doc_id"))).withColumn("weight", 1 / share)
-    return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id").select("text", "label", "weight")
+    if labels.count() <= BROADCAST_LABELS:
+        labels = F.broadcast(labels)
+    return docs.select("doc_id", "text").where("text is not null").join(labels, "doc_id").select("text", "label", F.lit(1.0).alias("weight"))
 
 
 def train_toxicity_model(labelled: DataFrame, rounds: int = 20, seed: int = 5) -> ToxicityModel:
-    """Learn from a bounded sample with the columns of ``labelled_texts``.
+    """Learn from all texts of ``labelled``, which has the columns of ``labelled_texts``.
 
     Two fifths of the texts serve the lexicon, two fifths the trees, the rest calibration.
     With fewer than two labels the model only knows the base rate.
     """
     use_small_batches(labelled.sparkSession)
-    sample = saved(labelled.withColumn("part", F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(5))), "toxicity-sample")
-    totals = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
+    known = saved(labelled.withColumn("part", F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(5))), "labelled-texts")
+    totals = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
     if len(totals) < 2:
         return ToxicityModel({}, None, None, float(totals.get(1, 0) > 0))
-    lexicon = learn_lexicon(sample.where("part < 2"))
-    rest = saved(_with_features(sample.where("part >= 2"), lexicon).drop("text"), "toxicity-features")
+    lexicon = learn_lexicon(known.where("part < 2"))
+    rest = saved(_with_features(known.where("part >= 2"), lexicon).drop("text"), "toxicity-features")
     fit, check = rest.where("part < 4"), rest.where("part = 4")
     if fit.select("label").distinct().count() < 2:
         fit = rest

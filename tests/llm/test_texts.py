@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -149,6 +150,28 @@ def test_languages_of_unseen_texts(spark):
     assert language.identify_language(table(spark, ["x"]), nothing).first()["lang_pred"] == "und"
 
 
+def test_all_texts_count_for_a_language(spark):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) for _ in range(8)) for _ in range(4000)]
+    docs = spark.createDataFrame([(i, t, "en", None, None, 0) for i, t in enumerate(texts)], SCHEMA)
+    model = language.train_language_model(docs)
+    counts = np.bincount(language.ngram_buckets(texts)[0].ravel(), minlength=language.BUCKETS + 1)[: language.BUCKETS] + 0.5
+    assert np.allclose(model.log_prob[:-1, 0], np.log(counts / counts.sum()), atol=1e-4)
+    low, middle = np.quantile(language.text_fit([t[:16] for t in texts if len(t) >= 16], model, np.zeros(sum(len(t) >= 16 for t in texts), dtype=int)), [0.25, 0.5])
+    least = language.least_fits(docs, model)
+    assert least[1, 0] == pytest.approx(middle - max(5 * (middle - low) / 0.6745, language.MARGIN), abs=0.01)
+    assert least[-1, 0] == least[3, 0]
+
+
+@pytest.mark.parametrize("broadcast_labels", [0, toxicity.BROADCAST_LABELS])
+def test_all_labelled_texts_are_learned_from(spark, monkeypatch, broadcast_labels):
+    monkeypatch.setattr(toxicity, "BROADCAST_LABELS", broadcast_labels)
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") != 7, F.format_string("text %d", "id")).alias("text"))
+    labels = spark.range(16_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") >= 5, F.col("id") % 2).alias("label"))
+    found = toxicity.labelled_texts(docs, labels).groupBy("label").agg(F.count_distinct("text").alias("texts"), F.sum("weight").alias("weight"))
+    assert sorted(map(tuple, found.collect())) == [(0, 7997, 7997.0), (1, 7997, 7997.0)]
+
+
 def test_toxicity_of_unseen_texts(spark):
     # Made-up insults stand for toxic texts.
     rng = random.Random(6)
