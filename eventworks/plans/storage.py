@@ -89,17 +89,25 @@ ACTION_COLUMNS_DDL = (
 
 def insert_partitions(actions: DataFrame, location: str) -> DataFrame:
     """Appends to a day-partitioned table, then overwrites one day statically and two days
-    dynamically; returns the final table in the input's column order."""
+    dynamically; returns the final table in the input's column order.
+
+    A task that writes days sorts its rows by day first, and one that drops repeated rows
+    holds them.  Rows are therefore shuffled to parts of even size, however large the files
+    are that they come from.
+    """
     spark = actions.sparkSession
     table = f"actions_by_day_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE TABLE {table} ({ACTION_COLUMNS_DDL}) USING parquet PARTITIONED BY (action_date) LOCATION '{location}'")
     # Partition columns come last in the table, so positional inserts put action_date last.
     data_cols = [c for c in actions.columns if c != "action_date"]
-    insert_by_position(actions.select(*data_cols, "action_date"), table)
+    insert_by_position(actions.select(*data_cols, "action_date").hint("rebalance", F.col("action_date")), table)
     actions.createOrReplaceTempView(f"{table}_src")
     cols = ", ".join(data_cols)
     overwrite_partitions(
-        spark, table, f"SELECT DISTINCT {cols} FROM {table}_src WHERE action_date = '2024-03-05'", static={"action_date": "2024-03-05"}
+        spark,
+        table,
+        f"SELECT DISTINCT {cols} FROM (SELECT /*+ REPARTITION({cols}) */ {cols} FROM {table}_src WHERE action_date = '2024-03-05')",
+        static={"action_date": "2024-03-05"},
     )
     overwrite_partitions(
         spark, table, f"SELECT {cols}, action_date FROM {table}_src WHERE action_date IN ('2024-03-06', '2024-03-07') AND page_id = 1"
