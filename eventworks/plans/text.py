@@ -69,15 +69,28 @@ def document_keywords(df: DataFrame, n: int = 10) -> DataFrame:
 
     A word scores its count in the document times ln(documents / documents with the word),
     rounded to six decimals; only documents with a word count, and ties go to the smaller word.
-    A common word's rows may be split among tasks, as its document count is one small row.
+
+    The texts are shuffled by document once, and a document's words are counted and ranked
+    there.  Words in over a thousandth of the documents are few but make up most of a text;
+    their document counts are broadcast.  Only the other words are shuffled to theirs.
     """
-    counts = tokens(df, keep=("doc_id",)).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("count"))
+    # A text takes many times its size as counted words, so each part of the input is dealt to eight tasks.
+    apart = df.repartition(8 * max(1, df.rdd.getNumPartitions()), "doc_id")
+    counts = tokens(apart, keep=("doc_id",)).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("count"))
     holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holding"))
-    total = df.where(F.size(whitespace_tokens("text")) > 0).agg(F.count_distinct("doc_id").alias("total"))
-    score = F.round(F.col("count") * F.log(F.col("total") / F.col("holding")), 6)
-    scored = counts.join(holding, "word").crossJoin(F.broadcast(total)).select("doc_id", "word", "count", score.alias("score"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("score"), "word"))
-    return scored.withColumn("rank", place).where(F.col("rank") <= n).select("doc_id", "rank", "word", "count", "score")
+    total = F.broadcast(df.where(F.size(whitespace_tokens("text")) > 0).agg(F.count_distinct("doc_id").alias("total")))
+    common = F.broadcast(holding.crossJoin(total).where(F.col("holding") * 1000 > F.col("total")).select("word", "holding"))
+    seldom = counts.join(common, "word", "left_anti").join(holding, "word")
+
+    def best(rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("score"), "word"))
+        return rows.withColumn("rank", place).where(F.col("rank") <= n).select("doc_id", "rank", "word", "count", "score")
+
+    def scored(rows: DataFrame) -> DataFrame:
+        score = F.round(F.col("count") * F.log(F.col("total") / F.col("holding")), 6)
+        return rows.crossJoin(total).select("doc_id", "word", "count", score.alias("score"))
+
+    return best(best(scored(counts.join(common, "word"))).drop("rank").unionByName(scored(seldom)))
 
 
 def document_keywords_query(spark: SparkSession, data_dir: str) -> DataFrame:

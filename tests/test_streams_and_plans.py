@@ -1,10 +1,11 @@
 """Streaming forms equal batch forms across restarts; plans stay native and pruned."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
-from eventworks.plans import clickstream, sensors, tracking
+from eventworks.plans import clickstream, sensors, text, tracking
 from eventworks.streaming import jobs
 from eventworks.streaming.core import run_available, table_stream
 
@@ -71,6 +72,14 @@ def test_filters_reach_the_scan(spark, sf_small):
     assert "PushedFilters: [Or(" in _plan(df)
 
 
+def test_keywords_count_words_where_their_document_is(spark):
+    docs = spark.createDataFrame([(1, "a a b"), (2, "b c"), (3, "b"), (3, "b b"), (4, None)], "doc_id bigint, text string")
+    found = text.document_keywords(docs)
+    assert "hashpartitioning(doc_id, word" not in re.sub(r"#\d+L?", "", _plan(found))
+    got = sorted((r["doc_id"], r["rank"], r["word"], r["count"], r["score"]) for r in found.collect())
+    assert got == [(1, 1, "a", 2, 2.197225), (1, 2, "b", 1, 0.0), (2, 1, "c", 1, 1.098612), (2, 2, "b", 1, 0.0), (3, 1, "b", 3, 0.0)]
+
+
 def test_nearest_pay_join_compares_no_pairs(spark, sf_small):
     plan = _plan(tracking.nearest_pay_join_query(spark, sf_small))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
