@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,7 @@ FEATURES = (
 )
 
 
+@lru_cache(100_000)
 def terms(word: str) -> list[str]:
     """The word and its beginnings, marked by a trailing hyphen."""
     return [word, *(word[:n] + "-" for n in STEM_LENGTHS if len(word) >= n)]
