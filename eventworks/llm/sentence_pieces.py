@@ -1,14 +1,12 @@
-"""SentencePiece encoding and decoding as joins over a lattice of pieces.
+"""SentencePiece encoding and decoding by the best path through a lattice of pieces.
 
-A text is cut into words where no piece of the vocabulary can span the cut.  Every distinct
-word is encoded once: its substrings up to the longest piece's length are joined to the
-table of pieces, and the matches are the edges of a lattice between the word's characters.
-A fold over the edges, in order of their ends, finds the path with the highest sum of scores
-(Viterbi).  Characters without a piece become their UTF-8 bytes, so every text can be
-encoded and decoding gives it back.
+A text is cut into words where no piece of the vocabulary can span the cut.  The pieces
+found in a word are the edges of a lattice between its characters, and the path with the
+highest sum of scores (Viterbi) gives the word's ids.  Characters without a piece become
+their UTF-8 bytes, so every text can be encoded and decoding gives it back.
 
-Texts are dealt into blocks of bounded size.  What travels between tasks is every text once
-and the distinct words of each block, not every occurrence of a word.
+The vocabulary has a fixed size and is sent to all tasks.  A task takes texts up to a bounded
+size at a time and encodes each distinct word among them once; texts are not shuffled.
 
 The scores of unigram models are log probabilities, and the result is the one the model
 defines.  Merge-based models only rank their pieces; by Zipf's law the logarithm of the rank
@@ -21,16 +19,18 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from eventworks.llm.common import use_small_batches
+from eventworks.llm.common import byte_slices, use_small_batches
 from eventworks.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -39,8 +39,12 @@ BLANK = "▁"
 WORDS = rf"{BLANK}*+[\p{{L}}\p{{M}}]++|{BLANK}*+[^\p{{L}}\p{{M}}{BLANK}]++|{BLANK}++"
 #: Score of a character that has no piece; below any path of pieces.
 UNKNOWN = -1e12
-#: Bytes of text whose distinct words a worker holds at a time.
-BLOCK = 32 << 20
+#: Bytes of texts, as words, that a task holds at a time.
+BLOCK = 16 << 20
+#: Bytes of distinct words whose lattices are laid out at a time.
+SLICE = 1 << 17
+#: Stands behind every word; no character has this number.
+WORD_END = 0x1FFFFF
 
 
 def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
@@ -69,84 +73,111 @@ def split_words(text: Column) -> Column:
     return F.when(F.length(text) > 0, F.regexp_extract_all(marked, F.lit(WORDS), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
-def _best_path(edges: Column) -> Column:
-    """Ids along the path with the highest score; ``edges`` are sorted by end, then start."""
-    stop = "struct<score:double,start:int,ids:array<int>>"
-    first = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.array().cast("array<int>").alias("ids")).cast(stop))
+class Lattice:
+    """Finds the best pieces of many words at once.
 
-    def step(stops: Column, e: Column) -> Column:
-        here = F.struct((F.get(stops, e["start"])["score"] + e["score"]).alias("score"), e["start"].alias("start"), e["ids"].alias("ids")).cast(stop)
-        better = here["score"] > F.element_at(stops, -1)["score"]
-        return (
-            F.when(F.size(stops) == e["end"], F.concat(stops, F.array(here)))
-            .when(better, F.concat(F.slice(stops, 1, F.size(stops) - 1), F.array(here)))
-            .otherwise(stops)
-        )
-
-    def back(stops: Column) -> Column:
-        start = F.struct((F.size(stops) - 1).alias("at"), F.array().cast("array<array<int>>").alias("path"))
+    Pieces are kept as a tree of characters: ``keys`` holds a node and the next character,
+    ``child`` the node they lead to.  Edge 0 stands for no piece and edge 1 for a character
+    without one; node n ends the piece of edge ``edge_of[n]``.
+    """
 
-        def walk(state: Column, i: Column) -> Column:
-            here = F.get(stops, i)
-            return F.when(state["at"] == i, F.struct(here["start"].alias("at"), F.concat(state["path"], F.array(here["ids"])).alias("path"))).otherwise(state)
+    def __init__(self, pieces: list[tuple[str, int, float]], byte_ids: list[int]) -> None:
+        nodes: dict[int, int] = {}
+        ends = {}
+        for edge, (piece, _, _) in enumerate(pieces, 2):
+            node = 0
+            for c in piece:
+                node = nodes.setdefault(node << 21 | ord(c), len(nodes) + 1)
+            ends[node] = edge
+        keys = np.fromiter(nodes, dtype=np.int64, count=len(nodes))
+        order = np.argsort(keys)
+        self.keys, self.child = keys[order], order + 1
+        self.edge_of = np.zeros(len(nodes) + 1, dtype=np.int32)
+        self.edge_of[list(ends)] = list(ends.values())
+        self.id = np.array([-1, -1, *(i for _, i, _ in pieces)], dtype=np.int32)
+        self.score = np.array([-np.inf, UNKNOWN, *(score for _, _, score in pieces)])
+        self.longest = max(len(piece) for piece, _, _ in pieces)
+        self.byte_ids = np.array(byte_ids, dtype=np.int32)
+
+    def _edges(self, codes: np.ndarray) -> np.ndarray:
+        """Edges by the position at which they end; the longest come first."""
+        edges = np.zeros((len(codes), self.longest), dtype=np.int32)
+        inside = np.flatnonzero(codes != WORD_END)
+        edges[inside + 1, -1] = 1
+        at, node = inside, np.zeros(len(inside), dtype=np.int64)
+        for size in range(1, self.longest + 1):
+            key = node << 21 | codes[at + size - 1]
+            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            found = self.keys[place] == key
+            at, node = at[found], self.child[place[found]]
+            whole = self.edge_of[node] > 0
+            edges[at[whole] + size, -size] = self.edge_of[node[whole]]
+        return edges
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one word after the other, and the number of ids of each; no word is empty."""
+        codes = np.frombuffer("".join(w + " " for w in words.to_pylist()).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+        lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
+        ends = np.cumsum(lengths + 1) - 1
+        starts = ends - lengths
+        codes[ends] = WORD_END
+        edges = self._edges(codes)
+        # Scores of the best paths up to each position; a row of ``before`` has those of the positions before it.
+        total = np.zeros(len(codes) + self.longest)
+        before = np.lib.stride_tricks.sliding_window_view(total, self.longest)
+        size = np.zeros(len(codes), dtype=np.int64)
+        by_length = starts[np.argsort(-lengths, kind="stable")]
+        longer = len(words) - np.cumsum(np.bincount(lengths))
+        for done in range(lengths.max()):
+            at = by_length[: longer[done]] + done + 1
+            scores = before[at] + self.score[edges[at]]
+            best = scores.argmax(axis=1)
+            total[at + self.longest] = scores[np.arange(len(at)), best]
+            size[at] = self.longest - best
+        chosen = np.zeros(len(codes), dtype=np.int32)
+        at, first = ends, starts
+        while at.size:
+            start = at - size[at]
+            chosen[start] = edges[at, -size[at]]
+            more = start > first
+            at, first = start[more], first[more]
+        # A character without a piece takes as many ids as it has bytes.
+        unknown = chosen == 1
+        width = (chosen > 0) + unknown * ((codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF))
+        ids = np.repeat(self.id[chosen], width)
+        octets = codes[unknown].astype(np.uint32).tobytes().decode("utf-32-le").encode()
+        ids[np.repeat(unknown, width)] = self.byte_ids[np.frombuffer(octets, dtype=np.uint8)]
+        return ids, np.add.reduceat(width, starts)
+
+    def encode_lists(self, texts: pa.ListArray) -> pa.ListArray:
+        """Ids of texts, each given as the list of its words."""
+        words = texts.flatten().dictionary_encode()
+        found = [self.encode(part) for part in byte_slices(words.dictionary, SLICE)]
+        ids = np.concatenate([np.zeros(0, dtype=np.int32), *(i for i, _ in found)])
+        ends = np.cumsum(np.concatenate([[0], *(n for _, n in found)]))
+        per_word = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)).take(words.indices)
+        cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(texts).to_numpy())])
+        return pa.ListArray.from_arrays(per_word.offsets.take(pa.array(cuts)), per_word.values)
+
+
+def _shared_lattice(pieces: DataFrame) -> Broadcast[Lattice]:
+    rows = pieces.collect()
+    byte_ids = [r["id"] for r in sorted((r for r in rows if r["piece"] is None and r["bytes"]), key=lambda r: r["bytes"])]
+    if len(byte_ids) != 256:
+        raise ValueError("the vocabulary has no pieces for single bytes")
+    known = [(r["piece"], r["id"], r["score"]) for r in rows if r["piece"] is not None]
+    return pieces.sparkSession.sparkContext.broadcast(Lattice(known, byte_ids))
 
-        return F.aggregate(F.sequence(F.size(stops) - 1, F.lit(1)), start, walk, lambda s: F.flatten(F.reverse(s["path"])))
 
-    return F.aggregate(edges, first, step, back)
+def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Add ``ids`` to ``words``, whose column ``word`` is not empty."""
+    lattice = _shared_lattice(pieces)
 
+    @F.arrow_udf("array<int>")
+    def encode(lists: pa.Array) -> pa.Array:
+        return lattice.value.encode_lists(lists)
 
-def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Add ``ids`` to ``words``, whose column ``word`` is unique and not empty."""
-    known = pieces.where("piece is not null")
-    longest = known.agg(F.max(F.length("piece"))).first()[0]
-    byte_ids = [r["id"] for r in pieces.where("piece is null and bytes <> ''").orderBy("bytes").select("id").collect()]
-    if len(byte_ids) != 256:
-        raise ValueError("the vocabulary has no pieces for single bytes")
-    others = [c for c in words.columns if c != "word"]
-    starts = words.select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-    size = F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start"))))
-    parts = starts.select("*", size.alias("size")).withColumn("piece", F.expr("substring(word, start + 1, size)"))
-    found = parts.join(F.broadcast(known.select("piece", "id", "score")), "piece", "left").where("id is not null or size = 1")
-    utf8 = F.hex(F.encode("piece", "utf-8"))
-    octets = F.transform(F.sequence(F.lit(1), F.length(utf8), F.lit(2)), lambda i: F.get(F.lit(byte_ids), F.conv(F.substring(utf8, i, F.lit(2)), 16, 10).cast("int")))
-    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(octets)
-    edge = F.struct((F.col("start") + F.col("size")).alias("end"), "start", F.coalesce("score", F.lit(UNKNOWN)).alias("score"), ids.alias("ids"))
-    # A word's first character is always an edge; it alone carries the other columns.
-    carried = [F.first(F.when(F.expr("start = 0 and size = 1"), F.col(c)), ignorenulls=True).alias(c) for c in others]
-    lattice = found.groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"), *carried)
-    return lattice.select("word", *others, _best_path(F.col("edges")).alias("ids"))
-
-
-def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ids of texts from those of their words; each block's words come before its texts."""
-    block, known = None, []
-    for batch in batches:
-        blocks, is_text = batch["block"].to_numpy(), pc.is_null(batch["word"]).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero((blocks[1:] != blocks[:-1]) | (is_text[1:] != is_text[:-1])) + 1
-        for start, stop in zip([0, *cuts], [*cuts, len(blocks)], strict=True):
-            if start == stop:
-                continue
-            part = batch.slice(start, stop - start)
-            if blocks[start] != block:
-                block, known = blocks[start], []
-            if not is_text[start]:
-                known.append(part.select(["word", "ids"]))
-                continue
-            sizes = pc.list_value_length(part["words"]).to_numpy()
-            ends = np.zeros(len(sizes) + 1, dtype=np.int64)
-            ids = np.zeros(0, dtype=np.int32)
-            if sizes.sum():
-                table = pa.Table.from_batches(known).combine_chunks()
-                known = table.to_batches()
-                own = known[0]["ids"]
-                at = pc.index_in(part["words"].flatten(), value_set=known[0]["word"]).to_numpy()
-                length = pc.list_value_length(own).to_numpy()
-                first, length = (np.cumsum(length) - length)[at], length[at].astype(np.int64)
-                after = np.concatenate([[0], np.cumsum(length)])
-                ids = own.flatten().to_numpy()[np.repeat(first - after[:-1], length) + np.arange(after[-1])]
-                ends[1:] = after[np.cumsum(sizes)]
-            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "ids"])
+    return words.withColumn("ids", encode(F.array("word")))
 
 
 def encode_texts(docs: DataFrame, pieces: DataFrame, block_bytes: int = BLOCK) -> DataFrame:
@@ -156,15 +187,22 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, block_bytes: int = BLOCK) -
     encoded like any other.
     """
     use_small_batches(docs.sparkSession)
-    total = docs.agg(F.sum(F.octet_length("text").cast("double"))).first()[0] or 0.0
-    count = max(1, math.ceil(total / block_bytes))
-    # The block follows from the row's values, so a task that runs again deals alike.
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"), "doc_id", "text")
-    found = dealt.select("block", F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").agg(F.collect_set("block").alias("blocks"))
-    words = encode_words(found, pieces).select(F.explode("blocks").alias("block"), "word", "ids")
-    rows = words.unionByName(dealt, allowMissingColumns=True).repartition(count, "block").sortWithinPartitions("block", F.col("word").isNull())
-    split = rows.select("block", "word", "ids", "doc_id", F.when(F.col("word").isNull(), split_words(F.col("text"))).alias("words"))
-    return split.mapInArrow(_put_together, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    lattice = _shared_lattice(pieces)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                size += batch.nbytes
+            if held and (batch is None or size >= block_bytes):
+                block = pa.Table.from_batches(held).combine_chunks()
+                held, size = [], 0
+                for part in block.to_batches():
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], lattice.value.encode_lists(part["words"])], ["doc_id", "ids"])
+
+    split = docs.select("doc_id", split_words(F.col("text")).alias("words"))
+    return split.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, pieces: DataFrame, ids: str = "ids") -> DataFrame:
@@ -172,10 +210,24 @@ def decode_ids(encoded: DataFrame, pieces: DataFrame, ids: str = "ids") -> DataF
 
     The sign for a blank, U+2581, comes back as a blank also where the text held the sign.
     """
-    table = pieces.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "bytes"))), lambda p: p["bytes"]).alias("piece_bytes"))
-    octets = F.unhex(F.array_join(F.transform(ids, lambda i: F.get("piece_bytes", i)), ""))
-    text = F.replace(F.decode(octets, "utf-8"), F.lit(BLANK), F.lit(" "))
-    return encoded.crossJoin(F.broadcast(table)).withColumn("decoded", F.substring(text, F.lit(2), F.length(text))).drop("piece_bytes")
+    octets = {r["id"]: bytes.fromhex(r["bytes"]) for r in pieces.select("id", "bytes").collect()}
+    table = pieces.sparkSession.sparkContext.broadcast([octets.get(i, b"") for i in range(max(octets) + 2)])
+
+    @F.arrow_udf("string")
+    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = pa.array(table.value, pa.binary())
+        for lists in batches:
+            each = pc.fill_null(lists.flatten(), -1)
+            # Null and unknown ids take the last entry, which is empty.
+            each = pc.if_else(pc.and_(pc.greater_equal(each, 0), pc.less(each, len(known))), each, len(known) - 1)
+            found = known.take(each)
+            cuts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
+            ends = np.frombuffer(found.buffers()[1], dtype=np.int32)[: len(found) + 1][cuts]
+            texts = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), found.buffers()[2]]).cast(pa.string())
+            shown = pc.utf8_slice_codeunits(pc.replace_substring(texts, BLANK, " "), 1)
+            yield pc.if_else(lists.is_valid(), shown, None)
+
+    return encoded.withColumn("decoded", join(ids))
 
 
 def encode_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,6 +137,21 @@ def test_blocks_of_texts_do_not_change_their_pieces(spark):
     assert len(whole) == 12 and whole[0][1] == whole[8][1] != []
 
 
+def test_texts_are_encoded_where_they_are_read(spark):
+    pieces = sentence_pieces.piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.VOCABULARY))
+    encoded = sentence_pieces.encode_texts(table(spark, ["the cat sat", None, "x" * 5000]), pieces)
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    assert [len(r["ids"]) > 0 for r in encoded.orderBy("doc_id").collect()] == [True, False, True]
+
+
+def test_unknown_and_null_ids_decode_to_nothing(spark):
+    pieces = sentence_pieces.piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.VOCABULARY))
+    cat = sentence_pieces.encode_words(spark.createDataFrame([("▁cat",)], "word string"), pieces).first()["ids"]
+    lists = spark.createDataFrame([(0, [None, *cat, 10**6, -1]), (1, None), (2, [])], "doc_id long, ids array<int>")
+    for rows in (lists, lists.where("doc_id > 0")):
+        assert {r["doc_id"]: r["decoded"] for r in sentence_pieces.decode_ids(rows, pieces).collect()} == {r["doc_id"]: {0: "cat", 1: None, 2: ""}[r["doc_id"]] for r in rows.collect()}
+
+
 def test_languages_of_unseen_texts(spark):
     english, german = "the cat and the dog went over there with them".split(), "der hund und die katze gingen mit ihnen über das feld".split()
     rng = random.Random(5)
