@@ -186,11 +186,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, least: np.ndarray |
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = predict("text")
-    return docs.withColumns(
+    # A deterministic function would run a second time, in a worker of its own, for a filter on its result.
+    return docs.withColumn("lang_pred", predict.asNondeterministic()("text")).withColumns(
         {
-            "lang_pred": F.when(readable, found["lang"]).otherwise(F.lit(UNDETERMINED)),
-            "lang_score": F.when(readable, found["score"]).otherwise(F.lit(0.0)),
+            "lang_pred": F.when(readable, F.col("lang_pred")["lang"]).otherwise(F.lit(UNDETERMINED)),
+            "lang_score": F.when(readable, F.col("lang_pred")["score"]).otherwise(F.lit(0.0)),
         }
     )
 

@@ -165,6 +165,14 @@ def test_languages_of_unseen_texts(spark):
     assert language.identify_language(table(spark, ["x"]), nothing).first()["lang_pred"] == "und"
 
 
+def test_filtered_texts_are_scored_once(spark):
+    docs = table(spark, ["the cat", "a dog", None])
+    found = language.identify_language(docs, language.train_language_model(docs)).where("lang_pred <> 'und' and lang_score > 0.5")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("ArrowEvalPython", plan)) == 1
+    assert sorted(r["doc_id"] for r in found.collect()) == [0, 1]
+
+
 def test_all_texts_count_for_a_language(spark):
     rng = random.Random(8)
     texts = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) for _ in range(8)) for _ in range(4000)]
