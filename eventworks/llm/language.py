@@ -26,6 +26,8 @@ UNDETERMINED = "und"
 #: Characters from which on a text is held to the next limit of likelihood.
 LENGTHS = (8, 16, 32, 64, 128, 256, 512, 1024)
 MARGIN = 2.5
+#: Bytes of text whose n-grams are held at once, at some 100 bytes for each.
+SLICE = 1 << 17
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], dtype=np.uint64)
 _NOT_LETTERS = np.array([chr(c).isalpha() is False for c in range(128)])
 
@@ -67,7 +69,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frame = pd.DataFrame({"lang": batch["lang"].to_pylist(), "text": batch["text"].to_pylist()})
         for lang, texts in frame.groupby("lang")["text"]:
             total = totals.setdefault(lang, np.zeros(BUCKETS + 1, dtype=np.int64))
-            for part in byte_slices(pa.array(texts, pa.string()), 1 << 20):
+            for part in byte_slices(pa.array(texts, pa.string()), SLICE):
                 total += np.bincount(ngram_buckets(part.to_pylist())[0].ravel(), minlength=BUCKETS + 1)
     for lang, total in totals.items():
         used = np.flatnonzero(total[:BUCKETS])
@@ -137,7 +139,7 @@ def least_fits(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
         column = {l: i for i, l in enumerate(shared.value.languages)}
         for batch in batches:
             start = 0
-            for part in byte_slices(batch["text"], 1 << 20):
+            for part in byte_slices(batch["text"], SLICE):
                 texts = part.to_pylist()
                 languages = np.array([column[l] for l in batch["lang"].slice(start, len(texts)).to_pylist()])
                 start += len(texts)

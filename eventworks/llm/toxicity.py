@@ -47,7 +47,7 @@ FEATURES = (
 )
 
 
-@lru_cache(100_000)
+@lru_cache(10_000)
 def terms(word: str) -> list[str]:
     """The word and its beginnings, marked by a trailing hyphen."""
     return [word, *(word[:n] + "-" for n in STEM_LENGTHS if len(word) >= n)]

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -195,6 +196,17 @@ def test_all_labelled_texts_are_learned_from(spark, monkeypatch, broadcast_label
     assert sorted(map(tuple, found.collect())) == [(0, 7997, 7997.0), (1, 7997, 7997.0)]
 
 
+def test_learning_languages_holds_few_ngrams_at_once():
+    texts = ["all of these short texts are in one batch"] * 50_000
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * len(texts)})
+    tracemalloc.start()
+    (found,) = language._count(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(found["n"].to_pylist()) == 3 * len("".join(texts))
+    assert peak < 40 << 20
+
+
 def test_toxicity_of_unseen_texts(spark):
     # Made-up insults stand for toxic texts.
     rng = random.Random(6)
